@@ -15,6 +15,7 @@ from tripmart.functions.columns import (
     distance_km,
     exact_money_mean,
     exact_money_sum,
+    fixed_point_mean,
     hour_of,
     iso_weekday,
     minutes_between,
@@ -34,6 +35,7 @@ __all__ = [
     "distance_km",
     "exact_money_mean",
     "exact_money_sum",
+    "fixed_point_mean",
     "hour_of",
     "iso_weekday",
     "minutes_between",

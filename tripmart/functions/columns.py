@@ -102,7 +102,7 @@ def cents_to_dollars(cents: str | Column) -> Column:
 
 
 def _cents(x: str | Column) -> Column:
-    return F.round(_col(x) * 100).cast("long")
+    return F.floor(_col(x) * 100 + 0.5)
 
 
 def exact_money_sum(x: str | Column) -> Column:
@@ -112,12 +112,27 @@ def exact_money_sum(x: str | Column) -> Column:
     total independent of row order and partitioning, and stays a cheap long
     aggregate inside code generation.
     """
-    return (F.sum(_cents(x)) / 100.0).cast("double")
+    return (F.sum(_cents(x)).cast("double") / 100).cast("double")
 
 
 def exact_money_mean(x: str | Column) -> Column:
     """Mean of an amount over its non-NULL values, summed in hundredths."""
-    return (F.sum(_cents(x)) / F.count(_col(x)) / 100.0).cast("double")
+    return F.try_divide(F.sum(_cents(x)).cast("double") / 100, F.count(_col(x))).cast("double")
+
+
+FIXED_SCALE = 1_000_000
+
+
+def fixed_point_mean(x: str | Column) -> Column:
+    """Mean of a measure over its non-NULL values, each taken to six decimals.
+
+    Each value is rounded to a whole number of millionths and summed as an
+    exact decimal, so the mean does not depend on row order or partitioning
+    the way a floating-point sum does; the six-decimal step is far below the
+    precision of any stored measure.
+    """
+    units = F.floor(_col(x) * FIXED_SCALE + 0.5).cast("decimal(20,0)")
+    return F.try_divide(F.sum(units).cast("double") / FIXED_SCALE, F.count(_col(x))).cast("double")
 
 
 def rounded_share(part: str | Column, whole: str | Column, places: int = 2) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import (
     exact_money_mean,
     exact_money_sum,
+    fixed_point_mean,
     payment_label,
     rounded_share,
     sunday_weekday,
@@ -35,7 +36,7 @@ def daily_summary(metrics: DataFrame) -> DataFrame:
     """Per calendar date of pickup: trips, mean distance, revenue, mean revenue and duration."""
     return metrics.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
         _count(),
-        exact_money_mean("trip_distance").alias("avg_distance"),
+        fixed_point_mean("trip_distance").alias("avg_distance"),
         exact_money_sum("total_amount").alias("total_revenue"),
         exact_money_mean("total_amount").alias("avg_revenue"),
         F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
@@ -69,7 +70,7 @@ def hourly_patterns(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("pickup_hour").agg(
         _count(),
         exact_money_mean("total_amount").alias("avg_revenue"),
-        F.avg("avg_speed_mph").alias("avg_speed"),
+        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
     )
 
 
@@ -79,7 +80,7 @@ def revenue_by_day_of_week(metrics: DataFrame) -> DataFrame:
         _count(),
         exact_money_mean("total_amount").alias("avg_revenue"),
         exact_money_sum("total_amount").alias("total_revenue"),
-        F.avg("tip_percentage").alias("avg_tip_pct"),
+        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
     )
 
 
@@ -88,7 +89,7 @@ def tips_by_payment_type(metrics: DataFrame) -> DataFrame:
     agg = metrics.groupBy("payment_type").agg(
         _count(),
         exact_money_mean("tip_amount").alias("avg_tip"),
-        F.avg("tip_percentage").alias("avg_tip_pct"),
+        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
         exact_money_sum("tip_amount").alias("total_tips"),
     )
     return agg.select(
@@ -101,8 +102,8 @@ def speed_by_time_period(metrics: DataFrame) -> DataFrame:
     """Per time-of-day period: trips, mean speed, mean distance and mean duration."""
     return metrics.groupBy("time_period").agg(
         _count(),
-        F.avg("avg_speed_mph").alias("avg_speed"),
-        exact_money_mean("trip_distance").alias("avg_distance"),
+        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
+        fixed_point_mean("trip_distance").alias("avg_distance"),
         F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
     )
 
@@ -113,7 +114,7 @@ def weekday_vs_weekend(metrics: DataFrame) -> DataFrame:
         _count(),
         exact_money_mean("total_amount").alias("avg_revenue"),
         exact_money_sum("total_amount").alias("total_revenue"),
-        F.avg("tip_percentage").alias("avg_tip_pct"),
+        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
     )
 
 

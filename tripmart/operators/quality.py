@@ -239,32 +239,39 @@ def grade_checks(report: DataFrame, severity: str = "error", warn_above: int = 1
 
 def check_freshness(raw: DataFrame, as_of, col: str = "pickup_datetime", warn_hours: float = 48,
                     error_hours: float = 96) -> DataFrame:
-    """Grade the age of the newest timestamp; a limit must be exceeded to trigger."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    """Grade the age of the newest timestamp; a limit must be exceeded to trigger.
+
+    ``as_of`` is a wall-clock time (text or datetime); None means now. With no
+    non-NULL timestamp the grade is 'error'.
+    """
+    as_of_col = F.lit(str(as_of)).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
     latest = raw.agg(F.max(col).alias("max_loaded_at"))
-    age = F.expr(f"(cast('{as_of}' as timestamp_ntz) - max_loaded_at)") if as_of is not None else None
-    seconds = (
-        F.unix_micros(F.to_utc_timestamp(as_of_col.cast("timestamp"), "UTC"))
-        if False else None
-    )
-    del age, seconds
-    age_hours = _hours_between(F.col("max_loaded_at"), as_of_col)
     status = (
         F.when(F.col("max_loaded_at").isNull(), "error")
         .when(F.col("age_hours") > error_hours, "error")
         .when(F.col("age_hours") > warn_hours, "warn")
         .otherwise("pass")
     )
-    return latest.withColumn("age_hours", age_hours).withColumn("status", status)
+    return latest.withColumn("age_hours", hours_between(F.col("max_loaded_at"), as_of_col)).withColumn(
+        "status", status
+    )
 
 
-def _hours_between(start: Column, end: Column) -> Column:
-    """Wall-clock hours from ``start`` to ``end`` for ``timestamp_ntz`` values."""
-    micros = F.expr("1")  # placeholder replaced below
-    del micros
+def hours_between(start: Column, end: Column) -> Column:
+    """Wall-clock hours from ``start`` to ``end`` for ``timestamp_ntz`` values.
+
+    The difference of two ``timestamp_ntz`` values is a day-time interval that
+    no session time zone shifts; its fields are summed exactly into seconds
+    and then divided into hours.
+    """
     diff = end - start
-    return (F.extract(F.lit("DAY"), diff) * 24 + F.extract(F.lit("HOUR"), diff)
-            + F.extract(F.lit("MINUTE"), diff) / 60 + F.extract(F.lit("SECOND"), diff) / 3600).cast("double")
+    seconds = (
+        F.extract(F.lit("DAY"), diff).cast("decimal(20,0)") * 86400
+        + F.extract(F.lit("HOUR"), diff).cast("decimal(20,0)") * 3600
+        + F.extract(F.lit("MINUTE"), diff).cast("decimal(20,0)") * 60
+        + F.extract(F.lit("SECOND"), diff)
+    )
+    return seconds.cast("double") / 3600
 
 
 # Reports -----------------------------------------------------------------------

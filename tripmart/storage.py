@@ -82,3 +82,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     """Write a DataFrame to a path and return it read back from there."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_location(spark: SparkSession, layer: str, name: str) -> str:
+    """Storage folder of a catalog table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").where("col_name = 'Location'").first()[1]
+
+
+def drop_table(spark: SparkSession, layer: str, name: str) -> None:
+    """Drop a table this library created, so the next run starts from an empty target."""
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
