@@ -417,14 +417,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing path as a stream into ``raw.trips_stream``, from a fresh checkpoint."""
     name = "trips_stream"
     storage.drop_table(spark, RAW, name)
-    return ingest.stream_ingest(spark, table_path(data_dir, "taxi_trips"), RAW, name,
+    return ingest.stream_ingest(spark, files.as_pattern(table_path(data_dir, "taxi_trips")), RAW, name,
                                 storage.new_work_dir(spark, "stream_ingest_checkpoint"))
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "daily_counts"
     storage.drop_table(spark, FINAL, name)
-    return ingest.refresh_daily_counts(spark, table_path(data_dir, "taxi_trips"), FINAL, name,
+    return ingest.refresh_daily_counts(spark, files.as_pattern(table_path(data_dir, "taxi_trips")), FINAL, name,
                                        storage.new_work_dir(spark, "daily_counts_checkpoint"))
 
 

@@ -51,7 +51,7 @@ METRIC_COLUMNS = CLEAN_COLUMNS + ", distance_category, time_period, day_type"
 # Raw trips with the five derived columns and each cleaning rule as a flag.
 ENRICHED_SQL = """
 SELECT *,
-       trip_distance / (trip_duration_min / 60) AS avg_speed_mph
+       trip_distance / nullif(trip_duration_min / 60, 0) AS avg_speed_mph
 FROM (
   SELECT *,
          date_sub('minute', pickup_datetime, dropoff_datetime)::BIGINT AS trip_duration_min,

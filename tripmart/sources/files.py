@@ -24,6 +24,16 @@ def scan_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(TRIP_FILE_SCHEMA).parquet(*paths)
 
 
+def as_pattern(path: str) -> str:
+    """``path`` written as a one-match glob pattern.
+
+    A file stream source given a plain path takes it as the folder to watch;
+    as a pattern, the path may name a single landed file or a folder of them.
+    """
+    head, last = path.rstrip("/")[:-1], path.rstrip("/")[-1]
+    return f"{head}[{last}]"
+
+
 def normalize_raw(files: DataFrame, keep_source: bool = False) -> DataFrame:
     """Pick and cast the 20 file fields, renaming seven to snake_case."""
     cols = [F.col(f).cast(t).alias(raw) for f, raw, t in TRIP_FILE_FIELDS]
@@ -82,7 +92,7 @@ def load_matching(trips_with_source: DataFrame, stage_files: DataFrame, pattern:
     small relation that the planner broadcasts when its size allows.
     """
     selected = matching_files(stage_files, pattern).withColumnRenamed("file_name", SOURCE_FILE)
-    return trips_with_source.join(selected, SOURCE_FILE, "left_semi")
+    return trips_with_source.join(selected, SOURCE_FILE, "left_semi").select(*RAW_COLUMNS, SOURCE_FILE)
 
 
 def _attempts(load_history: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def incremental_append(
     """
     spark = clean.sparkSession
     db = storage.ensure_layer(spark, layer)
-    exists = spark.catalog.tableExists(name, db)
+    exists = spark.catalog.tableExists(f"{db}.{name}")
     latest = None
     if exists and not full_refresh:
         latest = storage.read_layer(spark, db, name).agg(F.max(ts_col)).first()[0]

@@ -94,7 +94,7 @@ def refresh_daily_counts(
         .trigger(availableNow=True)
         .start()
     )
-    if not spark.catalog.tableExists(name, db):
+    if not spark.catalog.tableExists(f"{db}.{name}"):
         empty = spark.createDataFrame([], T.StructType([
             T.StructField("trip_date", T.DateType()), T.StructField("total_trips", T.LongType()),
         ]))
