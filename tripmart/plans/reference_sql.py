@@ -185,7 +185,7 @@ TIPS_BY_PAYMENT_TYPE_SQL = f"{MART_LAYERS} SELECT * FROM payments"
 SPEED_BY_TIME_PERIOD_SQL = f"{MART_LAYERS} SELECT * FROM periods"
 
 KPI_SUMMARY_SQL = f"""{MART_LAYERS}
-SELECT count(*)::BIGINT AS total_days, coalesce(sum(total_trips), 0)::BIGINT AS total_trips,
+SELECT count(*)::BIGINT AS total_days, sum(total_trips)::BIGINT AS total_trips,
        round(avg(avg_revenue)::DECIMAL(38,10), 2)::DOUBLE AS avg_revenue_per_trip,
        round(avg(avg_distance)::DECIMAL(38,10), 2)::DOUBLE AS avg_distance_miles,
        round(sum(total_revenue::DECIMAL(38,2)), 0)::DOUBLE AS total_revenue
