@@ -99,6 +99,9 @@ def refresh_daily_counts(
             T.StructField("trip_date", T.DateType()), T.StructField("total_trips", T.LongType()),
         ]))
         empty.write.mode("overwrite").format("parquet").saveAsTable(target)
+    # Batches replace the table from the stream's own session; drop this
+    # session's cached file listing so the read sees the latest files.
+    spark.catalog.refreshTable(target)
     return spark.table(target)
 
 
