@@ -144,3 +144,19 @@ def test_failing_intermediate_layer_stops_the_marts(spark, monkeypatch):
     assert ("intermediate", "fail") in statuses
     assert {r.status for r in rows if r.layer == "marts"} == {"skipped"}
     assert not spark.catalog.tableExists("gate_stop.daily_summary")
+
+
+def test_failing_staging_layer_skips_everything_after_it(spark, monkeypatch):
+    raw = raw_frame(spark, [trip(vendor_id=1), trip(vendor_id=2)])
+    real = pipeline.define_staging
+
+    def broken(raw, name="clean_trips"):
+        return real(raw, name).withColumn("fare_amount", F.lit(-1.0))
+
+    monkeypatch.setattr(pipeline, "define_staging", broken)
+    rows = pipeline.publish_marts(raw, "gate_staging").collect()
+    fails = {(r.layer, r.check_name, r.failures) for r in rows if r.status == "fail"}
+    assert fails == {("staging", "check_fares", 2)}
+    assert {r.status for r in rows if r.layer != "staging"} == {"skipped"}
+    assert len(rows) == 38
+    assert not spark.catalog.tableExists("gate_staging.fact_trips")

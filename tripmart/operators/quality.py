@@ -194,18 +194,20 @@ def count_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
     check_name, failures.
     """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    # Tests are grouped by relation, not by name: names that map to the same
+    # DataFrame (a layer and one that only adds columns to it) share a pass.
+    by_relation: dict[int, list[Check]] = {}
     for c in checks:
-        by_table.setdefault(c.table, []).append(c)
-    for table, group in by_table.items():
-        df = tables[table]
+        by_relation.setdefault(id(tables[c.table]), []).append(c)
+    for group in by_relation.values():
+        df = tables[group[0].table]
         rowwise = [c for c in group if c.failing is not None]
         if rowwise:
             agg = df.agg(*[
                 F.count_if(F.coalesce(c.failing, F.lit(False))).alias(f"c{i}") for i, c in enumerate(rowwise)
             ])
             stack = F.inline(F.array(*[
-                F.struct(F.lit(table).alias("table_name"), F.lit(c.name).alias("check_name"),
+                F.struct(F.lit(c.table).alias("table_name"), F.lit(c.name).alias("check_name"),
                          F.col(f"c{i}").cast("bigint").alias("failures"))
                 for i, c in enumerate(rowwise)
             ]))
@@ -214,7 +216,7 @@ def count_failures(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
             if c.unique_on is not None:
                 dup = check_unique(df, c.unique_on)
                 parts.append(dup.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-                    F.lit(table).alias("table_name"), F.lit(c.name).alias("check_name"), "failures"))
+                    F.lit(c.table).alias("table_name"), F.lit(c.name).alias("check_name"), "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

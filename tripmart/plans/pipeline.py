@@ -84,19 +84,23 @@ def publish_marts(raw: DataFrame, layer: str = "final") -> DataFrame:
     reach the driver.
     """
     spark = raw.sparkSession
-    report: list[tuple] = []
     clean = define_staging(raw)
-    report += _run(spark, "staging", {"clean_trips": clean}, staging_checks())
+    metrics = define_intermediate(clean)
+    # Both layers are views, and trip metrics are the clean rows with labels
+    # added, so one pass over them counts the staging and intermediate tests;
+    # intermediate results are reported only when staging passed.
+    early = _run(spark, "staging", {"clean_trips": metrics, "trip_metrics": metrics},
+                 staging_checks() + intermediate_checks())
+    staging_names = {(c.table, c.name) for c in staging_checks()}
+    report = [r for r in early if (r[1], r[2]) in staging_names]
     ok = all(r[4] == "pass" for r in report)
-    metrics = None
     if ok:
-        metrics = define_intermediate(clean)
-        step = _run(spark, "intermediate", {"trip_metrics": metrics}, intermediate_checks())
+        step = [("intermediate", *r[1:]) for r in early if (r[1], r[2]) not in staging_names]
         report += step
         ok = all(r[4] == "pass" for r in step)
     else:
         report += _skipped("intermediate", intermediate_checks())
-    if ok and metrics is not None:
+    if ok:
         tables = write_marts(metrics, layer)
         report += _run(spark, "marts", tables, mart_checks())
     else:
