@@ -19,7 +19,7 @@ from tripmart import storage
 from tripmart.functions import register_sql_functions
 from tripmart.functions.columns import cents_to_dollars, distance_km
 from tripmart.operators import cleaning, keys, lookups, marts, quality
-from tripmart.plans import pipeline
+from tripmart.plans import pipeline, star
 from tripmart.schemas import RAW_COLUMNS, ZONE_LOOKUP_SCHEMA
 from tripmart.sources import files, text
 from tripmart.streaming import incremental, ingest
@@ -438,16 +438,12 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     The dimensions are small: one row per date, zone id or payment code.
     Returns the fact table.
     """
-    from tripmart.plans import star
-
     facts = cleaning.fact_trips(_metrics(spark, data_dir))
     return star.build_star(facts, _lookup(spark, data_dir), FINAL)
 
 
 def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fact trips with times coarsened to the hour and no exact trip fingerprint."""
-    from tripmart.plans import star
-
     facts = cleaning.fact_trips(_metrics(spark, data_dir))
     return storage.save_table(star.mask_trips(facts), FINAL, "fact_trips_masked")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import storage
-from tripmart.functions.columns import PAYMENT_LABELS, iso_weekday, payment_label, surrogate_key
+from tripmart.functions.columns import PAYMENT_LABELS, iso_weekday, payment_label
 from tripmart.operators.lookups import bounded_broadcast
 
 
@@ -82,12 +82,12 @@ def mask_trips(facts: DataFrame) -> DataFrame:
 
     An exact pickup time with its zone pair can identify a person's trip, so
     times are coarsened to the start of the hour (on the stored wall clock,
-    no time zone) and durations to whole minutes, which they already are;
-    the vendor and pickup pair is replaced by its hashed key. Aggregates by
-    date, hour, zone, label and amount are unchanged.
+    no time zone); durations stay in whole minutes. No key derived from the
+    exact times is published: a hash of vendor and pickup second is easily
+    reversed by trying every second of the year. Aggregates by date, hour,
+    zone, label and amount are unchanged.
     """
     return facts.select(
-        surrogate_key("vendor_id", "pickup_datetime").alias("trip_key"),
         _hour_start("pickup_datetime").alias("pickup_hour_start"),
         _hour_start("dropoff_datetime").alias("dropoff_hour_start"),
         "passenger_count", "trip_distance", "pu_location_id", "do_location_id", "payment_type",
