@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tripmart.functions.columns import (
+    MILES_TO_KM,
     cents_to_dollars,
     day_type,
     distance_category,
@@ -49,9 +50,6 @@ __all__ = [
     "zone_label",
 ]
 
-MILES_TO_KM = 1.60934
-
-
 def register_sql_functions(spark: SparkSession) -> None:
     """Make the unit helpers callable by name from Spark SQL.
 
