@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from tripmart.plans import jobs
-from tripmart.plans.reference_sql import statements
+from tripmart.plans.sql_statements import statements
 
 TABLES = ["taxi_trips", "zone_lookup", "zone_lookup_prev", "stage_files", "load_history", "landed_lines"]
 FOLDERS = ["sf0.001", "odd"]
