@@ -138,8 +138,8 @@ def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts the dashboard reads, then store its four datasets."""
-    pipeline.write_marts(_metrics(spark, data_dir), FINAL)
+    """Build the three marts the dashboard reads, then store its four datasets."""
+    pipeline.write_marts(_metrics(spark, data_dir), FINAL, pipeline.DASHBOARD_MARTS)
     return pipeline.refresh_dashboard(spark, FINAL, DASHBOARD)
 
 

@@ -54,12 +54,24 @@ def define_intermediate(clean: DataFrame, name: str = "trip_metrics") -> DataFra
     return storage.save_view(trip_metrics(clean), name)
 
 
-def write_marts(metrics: DataFrame, layer: str = "final") -> dict[str, DataFrame]:
-    """Write the fact table, then the six aggregate marts from the stored facts."""
-    facts = storage.save_table(fact_trips(metrics), layer, "fact_trips")
-    out = {"fact_trips": facts}
+DASHBOARD_MARTS = ["daily_summary", "hourly_patterns", "zone_analysis"]
+
+
+def write_marts(metrics: DataFrame, layer: str = "final", names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write the fact table, then the aggregate marts from the stored facts.
+
+    ``names`` picks a subset of the marts. Without the fact table among them,
+    each aggregate reads the trip metrics directly, so the trip-level table is
+    never written just to be aggregated.
+    """
+    names = names or MART_NAMES
+    out: dict[str, DataFrame] = {}
+    source = metrics
+    if "fact_trips" in names:
+        source = out["fact_trips"] = storage.save_table(fact_trips(metrics), layer, "fact_trips")
     for name, build in AGGREGATE_MARTS.items():
-        out[name] = storage.save_table(build(facts), layer, name)
+        if name in names:
+            out[name] = storage.save_table(build(source), layer, name)
     return out
 
 
