@@ -105,6 +105,11 @@ def _cents(x: str | Column) -> Column:
     return F.floor(_col(x) * 100 + 0.5)
 
 
+def money_cents_sum(x: str | Column) -> Column:
+    """Sum of an amount as a whole number of hundredths, for totals rolled up further."""
+    return F.sum(_cents(x)).cast("bigint")
+
+
 def exact_money_sum(x: str | Column) -> Column:
     """Sum of an amount in whole hundredths.
 

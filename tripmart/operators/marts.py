@@ -19,6 +19,7 @@ from tripmart.functions.columns import (
     exact_money_mean,
     exact_money_sum,
     fixed_point_mean,
+    money_cents_sum,
     payment_label,
     rounded_share,
     sunday_weekday,
@@ -43,13 +44,13 @@ def daily_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-def zone_analysis(metrics: DataFrame) -> DataFrame:
-    """Per pickup zone: trips, share of all trips, mean and total revenue.
+def zone_analysis(metrics: DataFrame, zone_col: str = "pu_location_id") -> DataFrame:
+    """Per zone (pickup by default): trips, share of all trips, mean and total revenue.
 
     The share's denominator is the sum over the zone rows, which are at most
     one per zone id, so the unpartitioned window runs over a few hundred rows.
     """
-    zones = metrics.groupBy(F.col("pu_location_id").alias("zone_id")).agg(
+    zones = metrics.groupBy(F.col(zone_col).alias("zone_id")).agg(
         _count(),
         exact_money_mean("total_amount").alias("avg_revenue"),
         exact_money_sum("total_amount").alias("total_revenue"),
@@ -59,6 +60,59 @@ def zone_analysis(metrics: DataFrame) -> DataFrame:
     )
 
 
+def dropoff_zone_analysis(metrics: DataFrame) -> DataFrame:
+    """The zone mart keyed on the drop-off zone: where trips end rather than start."""
+    return zone_analysis(metrics, "do_location_id")
+
+
+def zone_pair_flows(metrics: DataFrame) -> DataFrame:
+    """Per pickup and drop-off zone pair: trips, share of all trips, mean and total revenue.
+
+    Every pair that has a trip is reported. Pairs are bounded by the square of
+    the number of zone ids (tens of thousands of rows, whatever the trip
+    count), so the share's unpartitioned window stays small; a hot pair is
+    absorbed by the partial aggregate before the shuffle.
+    """
+    pairs = metrics.groupBy(
+        F.col("pu_location_id").alias("pickup_zone_id"), F.col("do_location_id").alias("dropoff_zone_id")
+    ).agg(
+        _count(),
+        exact_money_mean("total_amount").alias("avg_revenue"),
+        exact_money_sum("total_amount").alias("total_revenue"),
+    )
+    return share_of_total(pairs, "total_trips", "trip_share_pct").select(
+        "pickup_zone_id", "dropoff_zone_id", "total_trips", "trip_share_pct", "avg_revenue", "total_revenue"
+    )
+
+
+def borough_summary(metrics: DataFrame, names: DataFrame) -> DataFrame:
+    """Per pickup borough: trips, share of all trips, mean and total revenue.
+
+    ``names`` maps ``zone_id`` to ``borough`` (one row per zone id, already
+    marked for broadcast when small). Trips are first reduced to one row per
+    zone with revenue in whole hundredths, so the join sees a few hundred rows
+    and the borough totals stay exact. Zones without a lookup row, and lookup
+    rows without a borough, fall under a NULL borough.
+    """
+    zones = metrics.groupBy(F.col("pu_location_id").alias("zone_id")).agg(
+        _count(),
+        money_cents_sum("total_amount").alias("revenue_cents"),
+        F.count("total_amount").alias("priced_trips"),
+    )
+    boroughs = zones.join(names, "zone_id", "left").groupBy("borough").agg(
+        F.sum("total_trips").cast("bigint").alias("total_trips"),
+        F.count(F.lit(1)).cast("bigint").alias("zone_count"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+        F.sum("priced_trips").alias("priced_trips"),
+    )
+    revenue = F.col("revenue_cents").cast("double") / 100
+    return share_of_total(boroughs, "total_trips", "trip_share_pct").select(
+        "borough", "zone_count", "total_trips", "trip_share_pct",
+        F.try_divide(revenue, F.col("priced_trips")).cast("double").alias("avg_revenue"),
+        revenue.cast("double").alias("total_revenue"),
+    )
+
+
 def share_of_total(df: DataFrame, count_col: str, out: str = "share_pct", places: int = 2) -> DataFrame:
     """``count * 100 / grand total``, rounded half away from zero, over an aggregated relation."""
     total = F.sum(count_col).over(Window.partitionBy())
@@ -74,6 +128,15 @@ def hourly_patterns(metrics: DataFrame) -> DataFrame:
     )
 
 
+def hourly_by_day_type(metrics: DataFrame) -> DataFrame:
+    """The hourly mart split by weekday or weekend, to compare rush hours across day types."""
+    return metrics.groupBy("day_type", "pickup_hour").agg(
+        _count(),
+        exact_money_mean("total_amount").alias("avg_revenue"),
+        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
+    )
+
+
 def revenue_by_day_of_week(metrics: DataFrame) -> DataFrame:
     """Per ISO weekday with its day type: trips, revenue and mean tip share."""
     return metrics.groupBy("pickup_dow", "day_type").agg(

@@ -278,12 +278,16 @@ def hours_between(start: Column, end: Column) -> Column:
 
 # Reports -----------------------------------------------------------------------
 
-def rejection_report(raw: DataFrame) -> DataFrame:
+def rejection_report(raw: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per cleaning rule: rows failing it alone and as first failure, plus the kept rows.
 
     One pass over the raw trips with conditional counts, then an unpivot of
-    the seven results.
+    the seven results. With ``by`` (such as ``["source_file"]``) the counts
+    are taken per group: a hash aggregate whose partial step runs in every
+    scan task, so a file holding a large share of rows is never one task's
+    rows; percentages are of the group's rows.
     """
+    by = by or []
     rules = rule_columns()
     enriched = enrich(raw)
     first = first_failed_rule(rules)
@@ -292,16 +296,16 @@ def rejection_report(raw: DataFrame) -> DataFrame:
         aggs.append(F.count_if(rule_failed(rules[name])).alias(f"f_{name}"))
         aggs.append(F.count_if(first == name).alias(f"ff_{name}"))
     aggs.append(F.count_if(first.isNull()).alias("kept"))
-    counts = enriched.agg(*aggs)
+    counts = enriched.groupBy(*by).agg(*aggs)
     rows = [
         F.struct(F.lit(i + 1).alias("rule_order"), F.lit(name).alias("rule"),
                  F.col(f"f_{name}").alias("failed_rows"), F.col(f"ff_{name}").alias("first_failed_rows"))
         for i, name in enumerate(RULE_NAMES)
     ] + [F.struct(F.lit(len(RULE_NAMES) + 1).alias("rule_order"), F.lit("kept").alias("rule"),
                   F.col("kept").alias("failed_rows"), F.col("kept").alias("first_failed_rows"))]
-    out = counts.select("n", F.inline(F.array(*rows)))
+    out = counts.select(*by, "n", F.inline(F.array(*rows)))
     return out.select(
-        F.col("rule_order").cast("int"), "rule",
+        *by, F.col("rule_order").cast("int"), "rule",
         F.col("failed_rows").cast("bigint"), F.col("first_failed_rows").cast("bigint"),
         F.when(F.col("n") > 0, F.round(F.col("failed_rows").cast("decimal(20,0)") * 100 / F.col("n").cast("decimal(20,0)"), 2))
         .cast("double").alias("failed_pct"),

@@ -222,6 +222,11 @@ def rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejection_report(landed_trips(spark, data_dir))
 
 
+def rejection_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejection report per landed file, to trace data-quality problems to a delivery."""
+    return quality.rejection_report(landed_trips(spark, data_dir, keep_source=True), by=["source_file"])
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = quality.quarantine_rejected_trips(landed_trips(spark, data_dir))
     return storage.save_table(rejected, RAW, "rejected_trips")
@@ -241,6 +246,24 @@ def with_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.with_zone_names(_zones(spark, data_dir), _lookup(spark, data_dir))
 
 
+def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup borough, through the zone lookup."""
+    names = _lookup(spark, data_dir).select(F.col("location_id").alias("zone_id"), "borough")
+    return marts.borough_summary(_metrics(spark, data_dir), lookups.bounded_broadcast(names))
+
+
+def dropoff_zone_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dropoff_zone_analysis(_metrics(spark, data_dir))
+
+
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zone_pair_flows(_metrics(spark, data_dir))
+
+
+def hourly_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.hourly_by_day_type(_metrics(spark, data_dir))
+
+
 def zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.zone_rank(_zones(spark, data_dir))
 

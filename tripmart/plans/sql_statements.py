@@ -541,6 +541,83 @@ REFRESH_DAILY_COUNTS_SQL = f"""{TRIP_LAYERS}
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*)::BIGINT AS total_trips FROM clean GROUP BY 1
 """
 
+DROPOFF_ZONE_ANALYSIS_SQL = f"""{TRIP_LAYERS}
+SELECT zone_id, total_trips,
+       ((total_trips * 20000 + sum(total_trips) OVER ()) // (2 * sum(total_trips) OVER ()))::DOUBLE / 100
+         AS popularity_pct,
+       avg_revenue, total_revenue
+FROM (
+  SELECT do_location_id AS zone_id, count(*)::BIGINT AS total_trips,
+         {_money_mean('total_amount')} AS avg_revenue, {_money_sum('total_amount')} AS total_revenue
+  FROM metrics GROUP BY 1
+)
+"""
+
+ZONE_PAIR_FLOWS_SQL = f"""{TRIP_LAYERS}
+SELECT pickup_zone_id, dropoff_zone_id, total_trips,
+       ((total_trips * 20000 + sum(total_trips) OVER ()) // (2 * sum(total_trips) OVER ()))::DOUBLE / 100
+         AS trip_share_pct,
+       avg_revenue, total_revenue
+FROM (
+  SELECT pu_location_id AS pickup_zone_id, do_location_id AS dropoff_zone_id, count(*)::BIGINT AS total_trips,
+         {_money_mean('total_amount')} AS avg_revenue, {_money_sum('total_amount')} AS total_revenue
+  FROM metrics GROUP BY 1, 2
+)
+"""
+
+BOROUGH_SUMMARY_SQL = f"""{TRIP_LAYERS},
+boroughs AS (
+  SELECT l.borough, count(DISTINCT m.pu_location_id)::BIGINT AS zone_count, count(*)::BIGINT AS total_trips,
+         sum(floor(m.total_amount * 100 + 0.5)::BIGINT) AS cents, count(m.total_amount) AS priced
+  FROM metrics m LEFT JOIN zone_lookup l ON l.location_id = m.pu_location_id
+  GROUP BY 1
+)
+SELECT borough, zone_count, total_trips,
+       ((total_trips * 20000 + sum(total_trips) OVER ()) // (2 * sum(total_trips) OVER ()))::DOUBLE / 100
+         AS trip_share_pct,
+       (cents::DOUBLE / 100) / nullif(priced, 0) AS avg_revenue, cents::DOUBLE / 100 AS total_revenue
+FROM boroughs
+"""
+
+HOURLY_BY_DAY_TYPE_SQL = f"""{TRIP_LAYERS}
+SELECT day_type, pickup_hour, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
+       {_fixed_mean('avg_speed_mph')} AS avg_speed
+FROM metrics GROUP BY 1, 2
+"""
+
+# The rejection report per landed file: raw trips keep the file they came from.
+RAW_TRIPS_WITH_SOURCE_SQL = RAW_TRIPS_SQL.replace("\nFROM taxi_trips", ",\n       source_file\nFROM taxi_trips")
+REJECTION_BY_FILE_SQL = f"""WITH raw AS ({RAW_TRIPS_WITH_SOURCE_SQL}),
+enriched AS ({ENRICHED_SQL}),
+rules AS ({RULES_SQL}),
+tagged AS (SELECT *, {FIRST_RULE_SQL} AS first_rule FROM rules),
+per_file AS (
+  SELECT source_file, count(*) AS n,
+         count(*) FILTER (WHERE NOT ok_amounts) AS f1, count(*) FILTER (WHERE first_rule = 'amounts') AS ff1,
+         count(*) FILTER (WHERE NOT ok_distance) AS f2, count(*) FILTER (WHERE first_rule = 'distance') AS ff2,
+         count(*) FILTER (WHERE NOT ok_zones) AS f3, count(*) FILTER (WHERE first_rule = 'zones') AS ff3,
+         count(*) FILTER (WHERE NOT ok_chronology) AS f4, count(*) FILTER (WHERE first_rule = 'chronology') AS ff4,
+         count(*) FILTER (WHERE NOT ok_duration) AS f5, count(*) FILTER (WHERE first_rule = 'duration') AS ff5,
+         count(*) FILTER (WHERE NOT ok_speed) AS f6, count(*) FILTER (WHERE first_rule = 'speed') AS ff6,
+         count(*) FILTER (WHERE first_rule IS NULL) AS kept
+  FROM tagged GROUP BY source_file
+),
+counts AS (
+  SELECT source_file, n, 1 AS rule_order, 'amounts' AS rule, f1 AS failed_rows, ff1 AS first_failed_rows FROM per_file
+  UNION ALL SELECT source_file, n, 2, 'distance', f2, ff2 FROM per_file
+  UNION ALL SELECT source_file, n, 3, 'zones', f3, ff3 FROM per_file
+  UNION ALL SELECT source_file, n, 4, 'chronology', f4, ff4 FROM per_file
+  UNION ALL SELECT source_file, n, 5, 'duration', f5, ff5 FROM per_file
+  UNION ALL SELECT source_file, n, 6, 'speed', f6, ff6 FROM per_file
+  UNION ALL SELECT source_file, n, 7, 'kept', kept, kept FROM per_file
+)
+SELECT source_file, rule_order::INTEGER AS rule_order, rule, failed_rows::BIGINT AS failed_rows,
+       first_failed_rows::BIGINT AS first_failed_rows,
+       ((failed_rows * 20000 + n) // (2 * n))::DOUBLE / 100 AS failed_pct
+FROM counts
+"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result the SQL fixes."""
     return {
@@ -600,4 +677,9 @@ def statements() -> dict[str, str]:
         "load_matching": LOAD_MATCHING_SQL,
         "file_load_status": FILE_LOAD_STATUS_SQL,
         "refresh_daily_counts": REFRESH_DAILY_COUNTS_SQL,
+        "borough_summary": BOROUGH_SUMMARY_SQL,
+        "dropoff_zone_analysis": DROPOFF_ZONE_ANALYSIS_SQL,
+        "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
+        "hourly_by_day_type": HOURLY_BY_DAY_TYPE_SQL,
+        "rejection_by_file": REJECTION_BY_FILE_SQL,
     }
