@@ -1,4 +1,4 @@
-"""Drop-off zones, zone-pair flows, borough roll-up, hours by day type and rejections per file."""
+"""Drop-off zones, zone-pair flows, borough roll-ups, hours by day type and rejections per file."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import formatted_plan, raw_frame, trip
+from conftest import BASE_PICKUP, formatted_plan, raw_frame, trip
 from tripmart.operators import cleaning, lookups, marts, quality
 from tripmart.plans import jobs
 
@@ -118,3 +118,28 @@ def test_borough_roll_up_joins_zone_rows_not_trips(spark, data_root):
     assert "BroadcastHashJoin" in plan
     join_at = plan.index("BroadcastHashJoin")
     assert "HashAggregate" in plan[join_at:plan.index("Scan parquet", join_at)]
+
+
+def test_daily_borough_rows_add_up_to_the_borough_summary(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    totals = defaultdict(lambda: [0, 0.0])
+    for r in jobs.daily_by_borough(spark, sf).collect():
+        totals[r.borough][0] += r.total_trips
+        totals[r.borough][1] += r.total_revenue
+    summary = {r.borough: r for r in jobs.borough_summary(spark, sf).collect()}
+    assert set(totals) == set(summary)
+    for b, (trips, revenue) in totals.items():
+        assert trips == summary[b].total_trips
+        assert revenue == pytest.approx(summary[b].total_revenue)
+
+
+def test_daily_borough_rows_on_built_rows(spark):
+    first, second = BASE_PICKUP, BASE_PICKUP.replace(day=7)
+    rows = [trip(vendor_id=1, pickup_datetime=first, pu_location_id=1, total_amount=10.0),
+            trip(vendor_id=2, pickup_datetime=first, pu_location_id=2, total_amount=20.0),
+            trip(vendor_id=3, pickup_datetime=second, pu_location_id=1, total_amount=5.0),
+            trip(vendor_id=4, pickup_datetime=second, pu_location_id=99, total_amount=1.0)]
+    names = names_frame(spark, [(1, "North"), (2, "North")])
+    got = {(r.trip_date.day, r.borough): (r.total_trips, r.total_revenue, r.avg_revenue)
+           for r in marts.daily_by_borough(metrics_of(spark, rows), names).collect()}
+    assert got == {(6, "North"): (2, 30.0, 15.0), (7, "North"): (1, 5.0, 5.0), (7, None): (1, 1.0, 1.0)}

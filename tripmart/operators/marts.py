@@ -113,6 +113,34 @@ def borough_summary(metrics: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def daily_by_borough(metrics: DataFrame, names: DataFrame) -> DataFrame:
+    """Per pickup date and borough: trips, mean and total revenue, for per-borough daily series.
+
+    As in ``borough_summary``, trips are first reduced to one row per date and
+    zone (revenue in whole hundredths), so the broadcast join and the borough
+    sums see days times zones rows, not trips. Boroughs are grouped as stored;
+    zones without a lookup row or borough fall under a NULL borough.
+    """
+    day_zones = metrics.groupBy(
+        F.to_date("pickup_datetime").alias("trip_date"), F.col("pu_location_id").alias("zone_id")
+    ).agg(
+        _count(),
+        money_cents_sum("total_amount").alias("revenue_cents"),
+        F.count("total_amount").alias("priced_trips"),
+    )
+    days = day_zones.join(names, "zone_id", "left").groupBy("trip_date", "borough").agg(
+        F.sum("total_trips").cast("bigint").alias("total_trips"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+        F.sum("priced_trips").alias("priced_trips"),
+    )
+    revenue = F.col("revenue_cents").cast("double") / 100
+    return days.select(
+        "trip_date", "borough", "total_trips",
+        F.try_divide(revenue, F.col("priced_trips")).cast("double").alias("avg_revenue"),
+        revenue.cast("double").alias("total_revenue"),
+    )
+
+
 def share_of_total(df: DataFrame, count_col: str, out: str = "share_pct", places: int = 2) -> DataFrame:
     """``count * 100 / grand total``, rounded half away from zero, over an aggregated relation."""
     total = F.sum(count_col).over(Window.partitionBy())

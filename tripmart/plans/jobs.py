@@ -252,6 +252,12 @@ def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.borough_summary(_metrics(spark, data_dir), lookups.bounded_broadcast(names))
 
 
+def daily_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and revenue per pickup borough, through the zone lookup."""
+    names = _lookup(spark, data_dir).select(F.col("location_id").alias("zone_id"), "borough")
+    return marts.daily_by_borough(_metrics(spark, data_dir), lookups.bounded_broadcast(names))
+
+
 def dropoff_zone_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dropoff_zone_analysis(_metrics(spark, data_dir))
 

@@ -579,6 +579,17 @@ SELECT borough, zone_count, total_trips,
 FROM boroughs
 """
 
+DAILY_BY_BOROUGH_SQL = f"""{TRIP_LAYERS}
+SELECT trip_date, borough, total_trips, (cents::DOUBLE / 100) / nullif(priced, 0) AS avg_revenue,
+       cents::DOUBLE / 100 AS total_revenue
+FROM (
+  SELECT CAST(m.pickup_datetime AS DATE) AS trip_date, l.borough, count(*)::BIGINT AS total_trips,
+         sum(floor(m.total_amount * 100 + 0.5)::BIGINT) AS cents, count(m.total_amount) AS priced
+  FROM metrics m LEFT JOIN zone_lookup l ON l.location_id = m.pu_location_id
+  GROUP BY 1, 2
+)
+"""
+
 HOURLY_BY_DAY_TYPE_SQL = f"""{TRIP_LAYERS}
 SELECT day_type, pickup_hour, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
        {_fixed_mean('avg_speed_mph')} AS avg_speed
@@ -678,6 +689,7 @@ def statements() -> dict[str, str]:
         "file_load_status": FILE_LOAD_STATUS_SQL,
         "refresh_daily_counts": REFRESH_DAILY_COUNTS_SQL,
         "borough_summary": BOROUGH_SUMMARY_SQL,
+        "daily_by_borough": DAILY_BY_BOROUGH_SQL,
         "dropoff_zone_analysis": DROPOFF_ZONE_ANALYSIS_SQL,
         "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
         "hourly_by_day_type": HOURLY_BY_DAY_TYPE_SQL,
