@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,21 +17,38 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 WORD_SPACE = b" \t\n\x0b\x0c\r"
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, stored in the session's shared checkpoint folder.
+def shared_folder(df: DataFrame) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which driver and executors share.
 
-    Later steps read the stored copy, so a lost executor never repeats the
-    work. A session without ``spark.checkpoint.dir`` gets a temporary folder,
-    which is only right where driver and executors share one machine.
+    A session on one machine that names none gets a temporary folder.
     """
     context = df.sparkSession.sparkContext
     if context._jsc.sc().getCheckpointDir().isEmpty():
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoint-"))
+    return context._jsc.sc().getCheckpointDir().get()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored in the shared folder, so that a lost executor never repeats the work."""
+    shared_folder(df)
     return df.checkpoint()
 
 
+@contextlib.contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, stored as Parquet in the shared folder until the block ends."""
+    folder = f"{shared_folder(df)}/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; equal values stay equal."""
     x = x ^ (x >> np.uint64(32))
