@@ -185,3 +185,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
         .alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The documents with one of each group of near duplicates, the one with the smallest id.
+
+    Rows that repeat both id and text are one document. Rows with a NULL id all
+    stay, as nothing tells which of them to keep.
+    """
+    groups = near_duplicates(docs, id_col, text_col, words, percent).select(id_col, "kept")
+    ids = cut(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.min("kept").alias("kept"), F.count("*").alias("rows")))
+    kept = docs.join(ids.where("NOT kept").select(id_col), id_col, "left_anti").select(*docs.columns)
+    repeated = ids.where("kept AND rows > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
