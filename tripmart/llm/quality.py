@@ -12,7 +12,7 @@ SYMBOLS = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Least spread of each transformed statistic, below which differences say nothing about quality:
 #: log of the words, characters a word, shares of symbols, repeated lines and repeated words.
-FLOORS = (0.25, 0.4, 0.02, 0.05, 0.08)
+FLOORS = (0.25, 0.4, 0.015, 0.12, 0.08)
 #: Texts that a group needs for estimates of its own; smaller sources of a language are taken together.
 LEAST_GROUP = 200
 #: Share of a group that the estimate rests on, and steps that concentrate it.
