@@ -31,15 +31,20 @@ _UNSPACED = regex.compile(r"\P{White_Space}+")
 
 
 class Pieces(dict):
-    """What ``encode`` gives for a piece of text that follows a space; None for one that begins or ends with space."""
+    """What ``encode`` gives for a piece of text that follows a space.
 
-    def __init__(self, encode: Callable[[str], object]):
-        self.encode = encode
+    Unless the vocabulary drops white space and so can be cut ``anywhere``, a
+    piece that begins or ends with white space gives None.
+    """
+
+    def __init__(self, encode: Callable[[str], object], anywhere: bool = False):
+        self.encode, self.anywhere = encode, anywhere
 
     def __missing__(self, piece: str) -> object:
         if len(self) >= REMEMBERED:
             self.clear()
-        value = None if not piece or piece[0].isspace() or piece[-1].isspace() else self.encode(" " + piece)
+        unsafe = not self.anywhere and (not piece or piece[0].isspace() or piece[-1].isspace())
+        value = None if unsafe else self.encode(" " + piece)
         self[piece] = value
         return value
 
@@ -47,17 +52,20 @@ class Pieces(dict):
         """The values of all pieces of a text, in order."""
         first, *rest = text.split(" ")
         values = list(map(self.__getitem__, rest))
-        if None in values or not first or first[-1].isspace():
+        if not self.anywhere and (None in values or not first or first[-1].isspace()):
             first, *rest = _SAFE_CUT.split(text)
             values = [self.encode(" " + p) for p in rest]
         return [self.encode(first), *values]
 
 
 NEVER = 1 << 60
+END_MARKS = set(".,;:!?")
+#: Byte-level vocabularies write a byte as its Latin-1 character, those that don't print as characters from 256 on.
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not 33 <= b <= 126 and (b < 161 or b == 173))}
 
 
-class Neighbours:
-    """Whether merging the characters of two tokens gives just these two, remembered for each pair.
+class Neighbours(dict):
+    """For a pair of tokens, whether merging the characters of two tokens gives just these two, remembered for each pair.
 
     While a token forms, its first and its last part grow. Two tokens stay apart
     if at no time their touching parts can merge with each other before one of
@@ -67,7 +75,6 @@ class Neighbours:
     def __init__(self, rank: Callable[[object, object], int], symbols: Callable[[object], list]):
         self.rank, self.symbols = rank, symbols
         self.ends: dict[object, tuple[list, list] | None] = {}
-        self.known: dict[tuple, bool] = {}
 
     def ends_of(self, token: object) -> tuple[list, list] | None:
         """The first parts and the last parts over time, each with the rank of the merge that ends it."""
@@ -87,11 +94,9 @@ class Neighbours:
         self.ends[token] = ([*firsts, (token, NEVER)], [*lasts, (token, NEVER)]) if whole else None
         return self.ends[token]
 
-    def fit(self, before: object, token: object) -> bool:
-        known = self.known.get((before, token))
-        if known is None:
-            known = self.known[before, token] = self._fit(before, token)
-        return known
+    def __missing__(self, pair: tuple) -> bool:
+        self[pair] = fits = self._fit(*pair)
+        return fits
 
     def _fit(self, before: object, token: object) -> bool:
         right = self.ends_of(token)
@@ -126,7 +131,7 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.search.add_word(token.decode("latin-1"), (len(token), token))
         self.search.make_automaton()
-        self.fit = Neighbours(lambda a, b: ranks.get(a + b, NEVER), lambda t: [t[i : i + 1] for i in range(len(t))]).fit
+        self.fits = Neighbours(lambda a, b: ranks.get(a + b, NEVER), lambda t: [t[i : i + 1] for i in range(len(t))])
         self.words = regex.compile(SPLIT)
         self.seen: dict[str, bytes] = {}
         self.pieces = Pieces(self.encode_piece)
@@ -145,7 +150,7 @@ class ByteBpe:
             before = path[-1][1] if path else b""
             while left:
                 size, token = left.pop()
-                if not dead[at + size] and self.fit(before, token):
+                if not dead[at + size] and self.fits[before, token]:
                     path.append((at, token))
                     at += size
                     left = list(matches[at]) if at < len(word) else []
@@ -201,9 +206,9 @@ class PrefixCounts:
             if text and not self.special.fullmatch(text):
                 self.search.add_word(text, (len(text), text if inner else None, text + self.suffix if ended else None))
         self.search.make_automaton()
-        self.fit = Neighbours(lambda a, b: merges.get((a, b), NEVER), self.symbols).fit
+        self.fits = Neighbours(lambda a, b: merges.get((a, b), NEVER), self.symbols)
         self.words: dict[str, int] = {}
-        self.pieces = Pieces(self.count_piece)
+        self.pieces = Pieces(self.count_piece, anywhere=True)
 
     def symbols(self, token: str) -> list[str]:
         if token.endswith(self.suffix):
@@ -215,35 +220,38 @@ class PrefixCounts:
         """Tokens of each prefix of at least ``since`` characters of a word in the vocabulary's alphabet."""
         inner: list[tuple[str, int] | None] = [("", 0)] + [None] * len(word)
         ended = [0] * (len(word) + 1)
-        fit = self.fit
+        fits = self.fits
         for end, (size, plain, final) in self.search.iter(word):
             last, count = inner[end + 1 - size]
             end += 1
-            if plain and not inner[end] and fit(last, plain):
+            if plain and not inner[end] and fits[last, plain]:
                 inner[end] = plain, count + 1
-            if final and end >= since and not ended[end] and fit(last, final):
+            if final and end >= since and not ended[end] and fits[last, final]:
                 ended[end] = count + 1
         return ended
 
     def count_word(self, word: str) -> int:
         known = self.words.get(word)
         if known is None:
-            if len(self.words) >= REMEMBERED // 2:
+            if len(self.words) >= REMEMBERED:
                 self.words.clear()
             known = self.words[word] = self.ended(word, len(word))[-1]
         return known
 
     def count_piece(self, piece: str) -> int:
         text = piece[1:] if piece[:1] == " " else piece
-        if text.isascii() and text.isalpha():
-            return self.count_word(text.lower())
+        word, mark = (text[:-1], text[-1]) if text[-1:] in END_MARKS else (text, "")
+        if word.isalpha() and max(word) < "\u0100":  # normalising does no more than lower the letters
+            word = word.lower()
+            known = self.count_word(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
+            return known + self.count_word(mark) if mark else known
         if "<" in text and (found := self.special.findall(text)):
             return len(found) + sum(self.count_piece(p) for p in self.special.split(text) if p)
         words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
         return sum(self.count_word(w) for w, _ in words)
 
     def count(self, text: str) -> int:
-        return sum(self.pieces.of(text)) if text else 0
+        return sum(self.pieces.of(text.replace("\n", " "))) if text else 0
 
     def counts_by_character(self, piece: str) -> list[int] | None:
         """Tokens of every prefix of a piece; None if normalising does more than replace single characters."""
