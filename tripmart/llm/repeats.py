@@ -351,7 +351,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with stored(found) as found:
         keyed = found.withColumn("key", F.explode(F.array("after", "before"))).where("key != 0")
         spot = F.xxhash64("text_hash", "at")
-        twice = keyed.groupBy("key").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one != other")
+        # stored, so that the join can split the key of a frequent passage over several tasks
+        twice = cut(keyed.groupBy("key").agg(F.min(spot).alias("one"), F.max(spot).alias("other"))
+                    .where("one != other").select("key"))
         places = keyed.join(twice, "key").groupBy("text_hash", "at", "first", "last").agg(
             F.min("carrier").alias("carrier"))
         places = cut(places.groupBy("text_hash").agg(
