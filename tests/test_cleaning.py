@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import formatted_plan, raw_frame, trip
+from trip_rows import formatted_plan, raw_frame, trip
 from tripmart.operators import cleaning, quality
 from tripmart.schemas import CLEAN_COLUMNS, METRIC_COLUMNS
 

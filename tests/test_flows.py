@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import BASE_PICKUP, formatted_plan, raw_frame, trip
+from trip_rows import BASE_PICKUP, formatted_plan, raw_frame, trip
 from tripmart.operators import cleaning, lookups, marts, quality
 from tripmart.plans import jobs
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.functions import register_sql_functions
 from tripmart.functions.columns import (
     cents_to_dollars,
     distance_km,
-    exact_money_mean,
-    exact_money_sum,
-    fixed_point_mean,
+    exact_mean,
+    exact_sum,
     minutes_between,
     rounded_share,
     sunday_weekday,
@@ -44,8 +45,8 @@ def test_unit_conversions_in_dataframes_and_sql(spark):
 def test_money_sums_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(0.1,)] * 10 + [(None,)], "amount double")
     for parts in (1, 3, 7):
-        row = df.repartition(parts).agg(exact_money_sum("amount").alias("s"), exact_money_mean("amount").alias("m"),
-                                        fixed_point_mean("amount").alias("f")).first()
+        row = df.repartition(parts).agg(exact_sum("amount").alias("s"), exact_mean("amount").alias("m"),
+                                        exact_mean("amount").alias("f")).first()
         assert row.s == 1.0
         assert row.m == 0.1
         assert row.f == 0.1
@@ -53,7 +54,7 @@ def test_money_sums_do_not_depend_on_partitioning(spark):
 
 def test_means_of_no_values_are_null(spark):
     df = spark.createDataFrame([(None,)], "amount double")
-    row = df.agg(exact_money_mean("amount").alias("m"), fixed_point_mean("amount").alias("f")).first()
+    row = df.agg(exact_mean("amount").alias("m"), exact_mean("amount").alias("f")).first()
     assert row.m is None and row.f is None
 
 
@@ -73,3 +74,11 @@ def test_surrogate_keys_do_not_collide_by_concatenation(spark):
     df = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), ("", None), (None, "")], "x string, y string")
     keys = [r[0] for r in df.select(surrogate_key("x", "y")).collect()]
     assert len(set(keys)) == 4
+
+
+def test_sums_keep_small_amounts_and_carry_nan(spark):
+    small = spark.range(1000).select(F.lit(0.004).alias("x"))
+    assert small.agg(exact_sum("x")).first()[0] == 4.0
+    odd = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x double")
+    assert math.isnan(odd.agg(exact_sum("x")).first()[0])
+    assert odd.where("x IS NULL").agg(exact_sum("x"), exact_mean("x")).first()[:] == (None, None)

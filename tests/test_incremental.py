@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from tripmart import storage
 from tripmart.operators import cleaning, lookups
 from tripmart.schemas import RAW_COLUMNS, TRIP_FILE_FIELDS
@@ -97,3 +97,25 @@ def test_retention_rewrites_the_table(spark):
     kept = incremental.retain_recent(storage.read_layer(spark, layer, "trips"), 365, dt.date(2026, 3, 1), layer,
                                      "trips")
     assert kept.count() == 2
+
+
+def test_incremental_append_ignores_the_session_time_zone(spark):
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            layer = f"zone_{uuid.uuid4().hex[:8]}"
+            first, tied, newer = (trip(vendor_id=i, pickup_datetime=dt.datetime(2025, 1, 6, 8, m))
+                                  for i, m in ((1, 0), (2, 0), (3, 1)))
+            incremental.incremental_append(raw_frame(spark, [first]), layer, "trips")
+            got = incremental.incremental_append(raw_frame(spark, [first, tied, newer]), layer, "trips")
+            assert sorted(r.vendor_id for r in got.collect()) == [1, 3], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_retention_replaces_the_table_it_reads(spark):
+    layer = f"kept_{uuid.uuid4().hex[:8]}"
+    old, new = (trip(vendor_id=i, pickup_datetime=dt.datetime(2025, m, 6)) for i, m in ((1, 1), (2, 6)))
+    raw = storage.save_table(raw_frame(spark, [old, new]), layer, "trips")
+    incremental.retain_recent(raw, 30, dt.date(2025, 6, 10), layer, "trips")
+    assert [r.vendor_id for r in storage.read_layer(spark, layer, "trips").collect()] == [2]

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import formatted_plan, raw_frame, trip
+from tripmart.operators import marts
+from trip_rows import formatted_plan, raw_frame, trip
 from tripmart.operators import cleaning, marts
 from tripmart.plans import jobs
 
@@ -135,3 +136,26 @@ def test_marts_aggregate_partially_before_the_shuffle(spark, data_root):
     plan = formatted_plan(marts.zone_analysis(metrics))
     assert "partial_count" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_named_zone_pairs_keep_zones_without_a_name(spark):
+    metrics = spark.createDataFrame([(1, 2, 10.0), (1, 2, 5.0), (2, 9, 1.0)],
+                                    "pu_location_id long, do_location_id long, total_amount double")
+    lookup = spark.createDataFrame([(1, "A", " one"), (2, None, "two")], "location_id long, borough string, zone string")
+    got = sorted(map(tuple, marts.zone_pair_flows_named(metrics, lookup).collect()))
+    assert got == [(1, 2, "A", " one", None, "two", 2, 66.67, 7.5, 15.0),
+                   (2, 9, None, "two", None, None, 1, 33.33, 1.0, 1.0)]
+
+
+def test_payment_mix_compares_neighbouring_months_only(spark):
+    months = {"2025-01": [1, 1, 1, None], "2025-02": [1, 1, 2, 2], "2025-04": [1]}
+    rows = [(f"{m}-03 10:00:00", p) for m, codes in months.items() for p in codes]
+    trips = spark.createDataFrame(rows, "t string, payment_type long").selectExpr(
+        "cast(t AS timestamp_ntz) AS pickup_datetime", "payment_type")
+    got = {(str(r[0])[:7], r[1]): tuple(r)[2:] for r in marts.payment_mix_drift(trips).collect()}
+    assert len(got) == 9
+    assert got["2025-01", 1] == (3, 75.0, None, None)
+    assert got["2025-02", 1] == (2, 50.0, -25.0, False)
+    assert got["2025-02", 2] == (2, 50.0, 50.0, False)
+    assert got["2025-02", None] == (0, 0.0, -25.0, False)
+    assert got["2025-04", 2] == (0, 0.0, None, None)

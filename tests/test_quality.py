@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from tripmart.operators import cleaning, marts, quality
 from tripmart.plans import pipeline
 from tripmart.schemas import ZONE_LOOKUP_SCHEMA

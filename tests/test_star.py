@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from tripmart.operators import cleaning
 from tripmart.plans import star
 from tripmart.schemas import ZONE_LOOKUP_SCHEMA

@@ -14,9 +14,8 @@ from tripmart.functions.columns import (
     day_type,
     distance_category,
     distance_km,
-    exact_money_mean,
-    exact_money_sum,
-    fixed_point_mean,
+    exact_mean,
+    exact_sum,
     hour_of,
     iso_weekday,
     minutes_between,
@@ -34,9 +33,8 @@ __all__ = [
     "day_type",
     "distance_category",
     "distance_km",
-    "exact_money_mean",
-    "exact_money_sum",
-    "fixed_point_mean",
+    "exact_mean",
+    "exact_sum",
     "hour_of",
     "iso_weekday",
     "minutes_between",

@@ -101,43 +101,23 @@ def cents_to_dollars(cents: str | Column) -> Column:
     return _col(cents) / 100.0
 
 
-def _cents(x: str | Column) -> Column:
-    return F.floor(_col(x) * 100 + 0.5)
+def exact_sum(x: str | Column) -> Column:
+    """Sum of a measure, taken in decimals of twelve places.
 
-
-def money_cents_sum(x: str | Column) -> Column:
-    """Sum of an amount as a whole number of hundredths, for totals rolled up further."""
-    return F.sum(_cents(x)).cast("bigint")
-
-
-def exact_money_sum(x: str | Column) -> Column:
-    """Sum of an amount in whole hundredths.
-
-    Amounts carry two decimals; summing them as integer hundredths makes the
-    total independent of row order and partitioning, and stays a cheap long
-    aggregate inside code generation.
+    The total doesn't depend on row order or partitioning, as a floating-point
+    sum would. Values beyond decimals, NaN and the infinities among them, are
+    summed as they are and carry through.
     """
-    return (F.sum(_cents(x)).cast("double") / 100).cast("double")
-
+    value = _col(x).cast("double")
+    usual = F.abs(value) < 1e15
+    exact = F.sum(F.when(usual, value).cast("decimal(28,12)")).cast("double")
+    others = F.sum(F.when(~usual, value))
+    return F.when(others.isNotNull(), others + F.coalesce(exact, F.lit(0.0))).otherwise(exact)
 
-def exact_money_mean(x: str | Column) -> Column:
-    """Mean of an amount over its non-NULL values, summed in hundredths."""
-    return F.try_divide(F.sum(_cents(x)).cast("double") / 100, F.count(_col(x))).cast("double")
 
-
-FIXED_SCALE = 1_000_000
-
-
-def fixed_point_mean(x: str | Column) -> Column:
-    """Mean of a measure over its non-NULL values, each taken to six decimals.
-
-    Each value is rounded to a whole number of millionths and summed as an
-    exact decimal, so the mean does not depend on row order or partitioning
-    the way a floating-point sum does; the six-decimal step is far below the
-    precision of any stored measure.
-    """
-    units = F.floor(_col(x) * FIXED_SCALE + 0.5).cast("decimal(20,0)")
-    return F.try_divide(F.sum(units).cast("double") / FIXED_SCALE, F.count(_col(x))).cast("double")
+def exact_mean(x: str | Column) -> Column:
+    """Mean of a measure over its non-NULL values, from its exact sum."""
+    return F.try_divide(exact_sum(x), F.count(_col(x))).cast("double")
 
 
 def rounded_share(part: str | Column, whole: str | Column, places: int = 2) -> Column:

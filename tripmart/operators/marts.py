@@ -5,7 +5,7 @@ one shuffle of at most a few hundred groups per task, and a final aggregate.
 A hot key (one zone carrying a large share of trips) is absorbed by the
 partial aggregate, so no task ever holds a whole group's rows.
 
-Money sums are taken in whole hundredths (see ``exact_money_sum``) so that
+Sums are taken in decimals (see ``exact_sum``) so that
 totals do not depend on partitioning; means of per-trip ratios are plain
 means of those ratios, as the marts define them.
 """
@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import (
-    exact_money_mean,
-    exact_money_sum,
-    fixed_point_mean,
-    money_cents_sum,
+    exact_mean,
+    exact_sum,
     payment_label,
     rounded_share,
     sunday_weekday,
@@ -37,9 +35,9 @@ def daily_summary(metrics: DataFrame) -> DataFrame:
     """Per calendar date of pickup: trips, mean distance, revenue, mean revenue and duration."""
     return metrics.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
         _count(),
-        fixed_point_mean("trip_distance").alias("avg_distance"),
-        exact_money_sum("total_amount").alias("total_revenue"),
-        exact_money_mean("total_amount").alias("avg_revenue"),
+        exact_mean("trip_distance").alias("avg_distance"),
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_mean("total_amount").alias("avg_revenue"),
         F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
     )
 
@@ -52,8 +50,8 @@ def zone_analysis(metrics: DataFrame, zone_col: str = "pu_location_id") -> DataF
     """
     zones = metrics.groupBy(F.col(zone_col).alias("zone_id")).agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        exact_money_sum("total_amount").alias("total_revenue"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_sum("total_amount").alias("total_revenue"),
     )
     return share_of_total(zones, "total_trips", "popularity_pct").select(
         "zone_id", "total_trips", "popularity_pct", "avg_revenue", "total_revenue"
@@ -77,14 +75,55 @@ def zone_pair_flows(metrics: DataFrame) -> DataFrame:
         F.col("pu_location_id").alias("pickup_zone_id"), F.col("do_location_id").alias("dropoff_zone_id")
     ).agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        exact_money_sum("total_amount").alias("total_revenue"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_sum("total_amount").alias("total_revenue"),
     )
     return share_of_total(pairs, "total_trips", "trip_share_pct").select(
         "pickup_zone_id", "dropoff_zone_id", "total_trips", "trip_share_pct", "avg_revenue", "total_revenue"
     )
 
 
+def zone_pair_flows_named(metrics: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The zone pairs with both zones' borough and name as stored; zones without a lookup row have none.
+
+    Names are joined to the pairs, not to the trips.
+    """
+    pairs = zone_pair_flows(metrics)
+    for side, prefix in (("pickup", "pu"), ("dropoff", "do")):
+        names = lookup.select(F.col("location_id").alias(f"{side}_zone_id"), F.col("borough").alias(f"{side}_borough"),
+                              F.col("zone").alias(f"{side}_zone"))
+        pairs = pairs.join(names, f"{side}_zone_id", "left").withColumnRenamed(f"{side}_zone_id", f"{prefix}_location_id")
+    return pairs.select("pu_location_id", "do_location_id", "pickup_borough", "pickup_zone", "dropoff_borough",
+                        "dropoff_zone", "total_trips", F.col("trip_share_pct").alias("popularity_pct"), "avg_revenue",
+                        "total_revenue")
+
+
+def payment_mix_drift(metrics: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Share of each payment code per month, its change in points, and whether that stays within ``limit``.
+
+    Every month with trips has a row for every code seen in any month. The
+    change is NULL where the calendar month before has no trips. Everything
+    after the first count works on one row per month or month and code.
+    """
+    month = F.trunc(F.to_date("pickup_datetime"), "month").alias("trip_month")
+    counts = metrics.groupBy(month, "payment_type").agg(_count())
+    months = counts.groupBy("trip_month").agg(
+        F.sum("total_trips").alias("month_trips"), F.collect_list(F.struct("payment_type", "total_trips")).alias("mix"))
+    seen = F.collect_list(F.transform("mix", lambda m: F.struct(m["payment_type"].alias("payment_type")))).over(
+        Window.partitionBy())
+    rows = months.withColumn("codes", F.array_distinct(F.flatten(seen))).withColumn("code", F.explode("codes"))
+    own = F.filter("mix", lambda m: m["payment_type"].eqNullSafe(F.col("code.payment_type")))
+    rows = rows.select("trip_month", "code.payment_type", "month_trips",
+                       F.coalesce(F.get(own, F.lit(0))["total_trips"], F.lit(0)).cast("bigint").alias("total_trips"))
+    rows = rows.withColumn("share_pct", rounded_share("total_trips", "month_trips"))
+    before = Window.partitionBy("payment_type").orderBy("trip_month")
+    follows = F.lag("trip_month").over(before) == F.add_months("trip_month", -1)
+    change = F.when(follows, F.round(F.col("share_pct") - F.lag("share_pct").over(before), 2))
+    return rows.withColumn("change_points", change).select(
+        "trip_month", "payment_type", "total_trips", "share_pct", "change_points",
+        (F.abs("change_points") <= limit).alias("is_stable"))
+
+
 def borough_summary(metrics: DataFrame, names: DataFrame) -> DataFrame:
     """Per pickup borough: trips, share of all trips, mean and total revenue.
 
@@ -96,16 +135,16 @@ def borough_summary(metrics: DataFrame, names: DataFrame) -> DataFrame:
     """
     zones = metrics.groupBy(F.col("pu_location_id").alias("zone_id")).agg(
         _count(),
-        money_cents_sum("total_amount").alias("revenue_cents"),
+        exact_sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("priced_trips"),
     )
     boroughs = zones.join(names, "zone_id", "left").groupBy("borough").agg(
         F.sum("total_trips").cast("bigint").alias("total_trips"),
         F.count(F.lit(1)).cast("bigint").alias("zone_count"),
-        F.sum("revenue_cents").alias("revenue_cents"),
+        exact_sum("revenue").alias("revenue"),
         F.sum("priced_trips").alias("priced_trips"),
     )
-    revenue = F.col("revenue_cents").cast("double") / 100
+    revenue = F.col("revenue")
     return share_of_total(boroughs, "total_trips", "trip_share_pct").select(
         "borough", "zone_count", "total_trips", "trip_share_pct",
         F.try_divide(revenue, F.col("priced_trips")).cast("double").alias("avg_revenue"),
@@ -117,7 +156,7 @@ def daily_by_borough(metrics: DataFrame, names: DataFrame) -> DataFrame:
     """Per pickup date and borough: trips, mean and total revenue, for per-borough daily series.
 
     As in ``borough_summary``, trips are first reduced to one row per date and
-    zone (revenue in whole hundredths), so the broadcast join and the borough
+    zone , so the broadcast join and the borough
     sums see days times zones rows, not trips. Boroughs are grouped as stored;
     zones without a lookup row or borough fall under a NULL borough.
     """
@@ -125,15 +164,15 @@ def daily_by_borough(metrics: DataFrame, names: DataFrame) -> DataFrame:
         F.to_date("pickup_datetime").alias("trip_date"), F.col("pu_location_id").alias("zone_id")
     ).agg(
         _count(),
-        money_cents_sum("total_amount").alias("revenue_cents"),
+        exact_sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("priced_trips"),
     )
     days = day_zones.join(names, "zone_id", "left").groupBy("trip_date", "borough").agg(
         F.sum("total_trips").cast("bigint").alias("total_trips"),
-        F.sum("revenue_cents").alias("revenue_cents"),
+        exact_sum("revenue").alias("revenue"),
         F.sum("priced_trips").alias("priced_trips"),
     )
-    revenue = F.col("revenue_cents").cast("double") / 100
+    revenue = F.col("revenue")
     return days.select(
         "trip_date", "borough", "total_trips",
         F.try_divide(revenue, F.col("priced_trips")).cast("double").alias("avg_revenue"),
@@ -151,8 +190,8 @@ def hourly_patterns(metrics: DataFrame) -> DataFrame:
     """Per hour of day across all dates: trips, mean revenue and mean per-trip speed."""
     return metrics.groupBy("pickup_hour").agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_mean("avg_speed_mph").alias("avg_speed"),
     )
 
 
@@ -160,8 +199,8 @@ def hourly_by_day_type(metrics: DataFrame) -> DataFrame:
     """The hourly mart split by weekday or weekend, to compare rush hours across day types."""
     return metrics.groupBy("day_type", "pickup_hour").agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_mean("avg_speed_mph").alias("avg_speed"),
     )
 
 
@@ -169,9 +208,9 @@ def revenue_by_day_of_week(metrics: DataFrame) -> DataFrame:
     """Per ISO weekday with its day type: trips, revenue and mean tip share."""
     return metrics.groupBy("pickup_dow", "day_type").agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        exact_money_sum("total_amount").alias("total_revenue"),
-        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_mean("tip_percentage").alias("avg_tip_pct"),
     )
 
 
@@ -179,9 +218,9 @@ def tips_by_payment_type(metrics: DataFrame) -> DataFrame:
     """Per payment code (NULL its own group): label, trips, tips and tip share."""
     agg = metrics.groupBy("payment_type").agg(
         _count(),
-        exact_money_mean("tip_amount").alias("avg_tip"),
-        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
-        exact_money_sum("tip_amount").alias("total_tips"),
+        exact_mean("tip_amount").alias("avg_tip"),
+        exact_mean("tip_percentage").alias("avg_tip_pct"),
+        exact_sum("tip_amount").alias("total_tips"),
     )
     return agg.select(
         "payment_type", payment_label("payment_type").alias("payment_label"),
@@ -193,8 +232,8 @@ def speed_by_time_period(metrics: DataFrame) -> DataFrame:
     """Per time-of-day period: trips, mean speed, mean distance and mean duration."""
     return metrics.groupBy("time_period").agg(
         _count(),
-        fixed_point_mean("avg_speed_mph").alias("avg_speed"),
-        fixed_point_mean("trip_distance").alias("avg_distance"),
+        exact_mean("avg_speed_mph").alias("avg_speed"),
+        exact_mean("trip_distance").alias("avg_distance"),
         F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
     )
 
@@ -203,9 +242,9 @@ def weekday_vs_weekend(metrics: DataFrame) -> DataFrame:
     """Per day type, over trips (not over weekday means): trips, revenue, tip share."""
     return metrics.groupBy("day_type").agg(
         _count(),
-        exact_money_mean("total_amount").alias("avg_revenue"),
-        exact_money_sum("total_amount").alias("total_revenue"),
-        fixed_point_mean("tip_percentage").alias("avg_tip_pct"),
+        exact_mean("total_amount").alias("avg_revenue"),
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_mean("tip_percentage").alias("avg_tip_pct"),
     )
 
 

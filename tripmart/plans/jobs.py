@@ -150,9 +150,7 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = landed_trips(spark, data_dir)
     clean = pipeline.define_staging(raw)
     metrics = pipeline.define_intermediate(clean)
-    # Trip metrics are the clean rows with labels added, so one pass over them
-    # answers the staging and the intermediate tests.
-    tables = {"clean_trips": metrics, "trip_metrics": metrics, **pipeline.write_marts(metrics, FINAL)}
+    tables = {"clean_trips": clean, "trip_metrics": metrics, **pipeline.write_marts(metrics, FINAL)}
     report = quality.count_failures(tables, quality.all_checks()).collect()
     return spark.createDataFrame(report, quality.REPORT_SCHEMA).transform(quality.with_status)
 
@@ -266,6 +264,16 @@ def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.zone_pair_flows(_metrics(spark, data_dir))
 
 
+def zone_pair_flows_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest routes by name."""
+    return marts.zone_pair_flows_named(_metrics(spark, data_dir), lookups.bounded_broadcast(_lookup(spark, data_dir)))
+
+
+def payment_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mix of payment types stays stable from one month to the next."""
+    return marts.payment_mix_drift(_metrics(spark, data_dir))
+
+
 def hourly_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.hourly_by_day_type(_metrics(spark, data_dir))
 
@@ -441,7 +449,7 @@ def load_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_raw_trips(spark, data_dir)
-    return incremental.retain_recent(raw, RETENTION_DAYS, RETENTION_AS_OF, RAW, "trips_retained")
+    return incremental.retain_recent(raw, RETENTION_DAYS, RETENTION_AS_OF, RAW, "trips")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,17 +97,11 @@ def publish_marts(raw: DataFrame, layer: str = "final") -> DataFrame:
     """
     spark = raw.sparkSession
     clean = define_staging(raw)
-    metrics = define_intermediate(clean)
-    # Both layers are views, and trip metrics are the clean rows with labels
-    # added, so one pass over them counts the staging and intermediate tests;
-    # intermediate results are reported only when staging passed.
-    early = _run(spark, "staging", {"clean_trips": metrics, "trip_metrics": metrics},
-                 staging_checks() + intermediate_checks())
-    staging_names = {(c.table, c.name) for c in staging_checks()}
-    report = [r for r in early if (r[1], r[2]) in staging_names]
+    report = _run(spark, "staging", {"clean_trips": clean}, staging_checks())
     ok = all(r[4] == "pass" for r in report)
     if ok:
-        step = [("intermediate", *r[1:]) for r in early if (r[1], r[2]) not in staging_names]
+        metrics = define_intermediate(clean)
+        step = _run(spark, "intermediate", {"trip_metrics": metrics}, intermediate_checks())
         report += step
         ok = all(r[4] == "pass" for r in step)
     else:
@@ -129,11 +123,8 @@ def build_marts_ungated(raw: DataFrame, layer: str = "final") -> DataFrame:
     clean = define_staging(raw)
     metrics = define_intermediate(clean)
     tables = write_marts(metrics, layer)
-    # Staging and intermediate counts: one pass over the raw trips.
-    relations = {"clean_trips": clean, **tables}
+    relations = {"clean_trips": clean, "trip_metrics": metrics, **tables}
     rows = [(name, df.count()) for name, df in relations.items()]
-    # trip_metrics keeps every clean row.
-    rows.insert(1, ("trip_metrics", rows[0][1]))
     schema = T.StructType([
         T.StructField("table_name", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
@@ -164,7 +155,8 @@ def refresh_dashboard(spark: SparkSession, mart_layer: str = "final", layer: str
     zones = storage.read_layer(spark, mart_layer, "zone_analysis")
     datasets = dashboard_datasets(daily, hourly, zones)
     order = {"daily_series": ["trip_date"], "hourly_series": ["pickup_hour"],
-             "top_zones": [F.desc("total_trips"), F.asc("zone")]}
+             # labels hold the zone's number, which decides ties
+             "top_zones": [F.desc("total_trips"), F.regexp_extract("zone", r"-?\d+", 0).try_cast("bigint")]}
     rows = []
     for name, df in datasets.items():
         if name in order:

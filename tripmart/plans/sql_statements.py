@@ -102,24 +102,20 @@ metrics AS (SELECT {METRIC_COLUMNS} FROM ({LABELS_SQL}))
 
 
 def _money_sum(x: str) -> str:
-    return f"(sum(floor({x} * 100 + 0.5)::BIGINT)::DOUBLE / 100)"
+    return f"(sum({x}::DECIMAL(28, 12))::DOUBLE)"
 
 
 def _money_mean(x: str) -> str:
     return f"({_money_sum(x)} / nullif(count({x}), 0))"
 
 
-def _fixed_mean(x: str) -> str:
-    return f"((sum(floor({x} * 1000000 + 0.5)::HUGEINT)::DOUBLE / 1000000) / nullif(count({x}), 0))"
-
-
 def _int_mean(x: str) -> str:
     return f"(sum({x})::DOUBLE / nullif(count({x}), 0))"
 
 
 DAILY_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*)::BIGINT AS total_trips,
-       {_fixed_mean('trip_distance')} AS avg_distance,
+       {_money_mean('trip_distance')} AS avg_distance,
        {_money_sum('total_amount')} AS total_revenue,
        {_money_mean('total_amount')} AS avg_revenue,
        {_int_mean('trip_duration_min')} AS avg_duration_min
@@ -140,13 +136,13 @@ FROM (
 
 HOURLY_SQL = f"""
 SELECT pickup_hour, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
-       {_fixed_mean('avg_speed_mph')} AS avg_speed
+       {_money_mean('avg_speed_mph')} AS avg_speed
 FROM metrics GROUP BY 1
 """
 
 DAY_OF_WEEK_SQL = f"""
 SELECT pickup_dow, day_type, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
-       {_money_sum('total_amount')} AS total_revenue, {_fixed_mean('tip_percentage')} AS avg_tip_pct
+       {_money_sum('total_amount')} AS total_revenue, {_money_mean('tip_percentage')} AS avg_tip_pct
 FROM metrics GROUP BY 1, 2
 """
 
@@ -155,13 +151,13 @@ SELECT payment_type,
        CASE payment_type WHEN 1 THEN 'Carte' WHEN 2 THEN 'Cash' WHEN 3 THEN 'Gratuit' WHEN 4 THEN 'Litige'
             ELSE 'Autre' END AS payment_label,
        count(*)::BIGINT AS total_trips, {_money_mean('tip_amount')} AS avg_tip,
-       {_fixed_mean('tip_percentage')} AS avg_tip_pct, {_money_sum('tip_amount')} AS total_tips
+       {_money_mean('tip_percentage')} AS avg_tip_pct, {_money_sum('tip_amount')} AS total_tips
 FROM metrics GROUP BY 1
 """
 
 PERIOD_SQL = f"""
-SELECT time_period, count(*)::BIGINT AS total_trips, {_fixed_mean('avg_speed_mph')} AS avg_speed,
-       {_fixed_mean('trip_distance')} AS avg_distance, {_int_mean('trip_duration_min')} AS avg_duration_min
+SELECT time_period, count(*)::BIGINT AS total_trips, {_money_mean('avg_speed_mph')} AS avg_speed,
+       {_money_mean('trip_distance')} AS avg_distance, {_int_mean('trip_duration_min')} AS avg_duration_min
 FROM metrics GROUP BY 1
 """
 
@@ -432,7 +428,7 @@ FROM priced WINDOW w AS (ORDER BY trip_month)
 
 WEEKDAY_VS_WEEKEND_SQL = f"""{TRIP_LAYERS}
 SELECT day_type, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
-       {_money_sum('total_amount')} AS total_revenue, {_fixed_mean('tip_percentage')} AS avg_tip_pct
+       {_money_sum('total_amount')} AS total_revenue, {_money_mean('tip_percentage')} AS avg_tip_pct
 FROM metrics GROUP BY 1
 """
 
@@ -592,7 +588,7 @@ FROM (
 
 HOURLY_BY_DAY_TYPE_SQL = f"""{TRIP_LAYERS}
 SELECT day_type, pickup_hour, count(*)::BIGINT AS total_trips, {_money_mean('total_amount')} AS avg_revenue,
-       {_fixed_mean('avg_speed_mph')} AS avg_speed
+       {_money_mean('avg_speed_mph')} AS avg_speed
 FROM metrics GROUP BY 1, 2
 """
 

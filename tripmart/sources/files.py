@@ -139,6 +139,10 @@ def load_new_files(
     spark = trips_with_source.sparkSession
     history = storage.read_layer(spark, log_layer, log_name)
     rows = new_file_rows(trips_with_source, stage_files, history)
+    if spark.catalog.tableExists(f"`{raw_layer}`.`{raw_name}`"):
+        # files that a run appended before it could record them
+        landed = storage.read_layer(spark, raw_layer, raw_name).select(SOURCE_FILE).distinct()
+        rows = rows.join(landed, SOURCE_FILE, "left_anti").select(*rows.columns)
     staged = storage.write_parquet(rows, storage.new_work_dir(spark, "load_new_files"))
     storage.append_table(staged, raw_layer, raw_name)
     when = F.lit(load_time).cast("timestamp_ntz") if load_time is not None else F.localtimestamp()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 LAYERS = ("raw", "staging", "final")
 
@@ -41,31 +42,43 @@ def ensure_layer(spark: SparkSession, layer: str | None) -> str:
     return name
 
 
-def save_table(
-    df: DataFrame,
-    layer: str | None,
-    name: str,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
+def new_table_dir(spark: SparkSession, db: str, name: str) -> str:
+    """A fresh folder in the warehouse for one version of a table."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{db}.db/{name}-{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, layer: str | None, name: str) -> DataFrame:
     """Create or replace a Parquet table from a query and return it as stored.
 
+    Each version has a folder of its own, so a table can be replaced by a query
+    that reads it, and by a process whose catalog doesn't know earlier versions.
     Reading the stored table back cuts the lineage, so later steps and a lost
     executor never recompute the query that built it.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
-    full = f"`{db}`.`{name}`"
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
-    return spark.table(full)
+    folder = new_table_dir(spark, db, name)
+    df.write.parquet(folder)
+    drop_table(spark, db, name)
+    return spark.catalog.createTable(f"`{db}`.`{name}`", path=folder, source="parquet", schema=df.schema)
 
 
 def append_table(df: DataFrame, layer: str | None, name: str) -> None:
+    """Append rows to a table, by column name; a table that doesn't exist is created."""
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
-    df.write.mode("append").format("parquet").saveAsTable(f"`{db}`.`{name}`")
+    if spark.catalog.tableExists(f"`{db}`.`{name}`"):
+        df.write.mode("append").format("parquet").saveAsTable(f"`{db}`.`{name}`")
+    else:
+        save_table(df, db, name)
+
+
+def ensure_table(spark: SparkSession, schema: T.StructType, layer: str | None, name: str) -> str:
+    """Create an empty table unless it exists; returns its full name."""
+    db = ensure_layer(spark, layer)
+    if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
+        save_table(spark.createDataFrame([], schema), db, name)
+    return f"`{db}`.`{name}`"
 
 
 def save_view(df: DataFrame, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ def incremental_append(
         latest = storage.read_layer(spark, db, name).agg(F.max(ts_col)).first()[0]
     if latest is None:
         return storage.save_table(clean, db, name)
-    newer = clean.where(F.col(ts_col) > F.lit(latest).cast("timestamp_ntz"))
+    newer = clean.where(F.col(ts_col) > F.lit(latest.isoformat(" ")).cast("timestamp_ntz"))
     storage.append_table(newer, db, name)
     return storage.read_layer(spark, db, name)
 
@@ -40,11 +40,6 @@ def incremental_append(
 def retain_recent(raw: DataFrame, days: int, as_of, layer: str, name: str) -> DataFrame:
     """Replace ``layer.name`` with the raw trips picked up on or after ``as_of - days``.
 
-    The kept rows are first written to a fresh folder, because a table cannot
-    be overwritten while it is being read; the new table is then written from
-    that copy.
+    ``raw`` may be that table: its new version is written once, beside the old one.
     """
-    spark = raw.sparkSession
-    kept = apply_retention(raw, days, as_of)
-    staged = storage.write_parquet(kept, storage.new_work_dir(spark, "retention"))
-    return storage.save_table(staged, layer, name)
+    return storage.save_table(apply_retention(raw, days, as_of), layer, name)

@@ -42,19 +42,19 @@ def stream_ingest(
     columns. No watermark is set and no state is kept beyond the file log, so
     late rows are kept. Returns the raw table as stored.
     """
-    db = storage.ensure_layer(spark, layer)
     reader = spark.readStream.schema(TRIP_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = normalize_raw(reader.parquet(source_path))
+    target = storage.ensure_table(spark, raw.schema, layer, name)
     _await(
         raw.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(f"`{db}`.`{name}`")
+        .toTable(target)
     )
-    return storage.read_layer(spark, db, name)
+    return spark.table(target)
 
 
 def refresh_daily_counts(
@@ -85,7 +85,7 @@ def refresh_daily_counts(
     )
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(target)
+        storage.save_table(batch, db, name)
 
     _await(
         counts.writeStream.outputMode("complete")
@@ -94,11 +94,7 @@ def refresh_daily_counts(
         .trigger(availableNow=True)
         .start()
     )
-    if not spark.catalog.tableExists(f"{db}.{name}"):
-        empty = spark.createDataFrame([], T.StructType([
-            T.StructField("trip_date", T.DateType()), T.StructField("total_trips", T.LongType()),
-        ]))
-        empty.write.mode("overwrite").format("parquet").saveAsTable(target)
+    storage.ensure_table(spark, counts.schema, db, name)
     # Batches replace the table from the stream's own session; drop this
     # session's cached file listing so the read sees the latest files.
     spark.catalog.refreshTable(target)
@@ -119,13 +115,13 @@ def append_changes(
     remembers which files were appended, so a run with no new feed files
     starts no batch and leaves the target as it was.
     """
-    db = storage.ensure_layer(spark, layer)
+    target = storage.ensure_table(spark, schema, layer, name)
     feed = spark.readStream.schema(schema).parquet(feed_path)
     _await(
         feed.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(f"`{db}`.`{name}`")
+        .toTable(target)
     )
-    return storage.read_layer(spark, db, name)
+    return spark.table(target)
