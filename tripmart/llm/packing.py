@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -26,7 +26,15 @@ class Encoder:
         pairs = map(bytes.split, ranks.splitlines())
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=dict(special),
                                      mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
-        self.pieces = Pieces(lambda piece: np.array(encoding.encode(piece, allowed_special="all"), "<u4").tobytes())
+        self.encoding, self.special = encoding, special
+        self.pieces = Pieces(self.encode_piece)
+
+    def encode_piece(self, piece: str) -> bytes:
+        if any(mark in piece for mark, _ in self.special):
+            ids = self.encoding.encode(piece, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(self.pieces.of(text)) if text else b""

@@ -159,7 +159,9 @@ def judge(rows: DataFrame, fits: DataFrame) -> DataFrame:
     same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"fits.{c}")) for c in ("lang", "source")]
     far = (_distance() / F.col("scale")).alias("distance")
     judged = rows.join(fits, same, "left").select("rows.*", failed().alias("base_failed"), far).drop("x")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True)))
+    # one condition that needs the estimates: a filter on it stays above the join, and statistics are computed once
+    return judged.withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(
+        F.coalesce(F.col("distance") <= LIMIT, F.lit(True))))
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

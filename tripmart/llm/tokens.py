@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 #: How byte-level vocabularies split a text before merging bytes: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNSPACED = regex.compile(r"\P{White_Space}+")
 
@@ -166,7 +166,7 @@ class ByteBpe:
         for word in self.words.findall(piece):
             ids = self.seen.get(word)
             if ids is None:
-                if len(self.seen) >= REMEMBERED // 2:
+                if len(self.seen) >= REMEMBERED:
                     self.seen.clear()
                 ids = self.seen[word] = self.encode_word(word.encode())
             out.append(ids)
