@@ -39,6 +39,12 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"(`{end}` - `{start}`) div interval 1 minute")
 
 
+def minutes_crossed(start: str, end: str) -> Column:
+    """Minute boundaries crossed from ``start`` to ``end``: 08:00:55 to 08:01:05 gives 1."""
+    minute = "(`{}` - timestamp_ntz'0001-01-01 00:00:00') div interval 1 minute"
+    return F.expr(f"{minute.format(end)} - {minute.format(start)}")
+
+
 def hour_of(ts: str | Column) -> Column:
     """Hour of the stored time, 0-23."""
     return F.hour(_col(ts))

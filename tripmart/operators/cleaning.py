@@ -7,6 +7,8 @@ and dates far from the main year all stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tripmart.functions.columns import (
     hour_of,
     iso_weekday,
     minutes_between,
+    minutes_crossed,
     safe_divide,
     time_period,
 )
@@ -31,9 +34,16 @@ MAX_SPEED_MPH = 120.0
 RULE_NAMES = ["amounts", "distance", "zones", "chronology", "duration", "speed"]
 
 
-def with_duration(df: DataFrame) -> DataFrame:
-    """Add ``trip_duration_min``: whole minutes elapsed, truncated."""
-    return df.withColumn("trip_duration_min", minutes_between("pickup_datetime", "dropoff_datetime").cast("bigint"))
+def with_duration(df: DataFrame, rule: str | Column = "elapsed") -> DataFrame:
+    """Add ``trip_duration_min``: whole minutes elapsed, truncated.
+
+    With the rule ``boundary`` it is the number of minute boundaries crossed. A
+    column as ``rule`` chooses row by row.
+    """
+    times = ("pickup_datetime", "dropoff_datetime")
+    chosen = F.lit(rule) if isinstance(rule, str) else rule
+    minutes = F.when(chosen == "boundary", minutes_crossed(*times)).otherwise(minutes_between(*times))
+    return df.withColumn("trip_duration_min", minutes.cast("bigint"))
 
 
 def with_time_parts(df: DataFrame) -> DataFrame:
@@ -123,18 +133,21 @@ def project_trips(raw: DataFrame) -> DataFrame:
     return raw.select(*KEPT_COLUMNS)
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, duration_rule: str | Column = "elapsed", keep: Sequence[str] = ()) -> DataFrame:
     """Staging layer: 11 kept columns plus five derived ones, rows meeting all six rules.
 
+    ``duration_rule`` is that of ``with_duration``; ``keep`` names further raw
+    columns to carry along.
+
     The constant-range and NULL rules reach the Parquet scan as pushed
     filters; the rules on derived columns run right after it in the same
     code-generated stage. No shuffle is involved.
     """
-    base = project_trips(raw).transform(with_duration)
+    base = with_duration(raw.select(*KEPT_COLUMNS, *keep), duration_rule)
     base = base.transform(filter_amounts).transform(filter_distance).transform(filter_zones)
     base = base.transform(filter_chronology).transform(filter_duration)
     enriched = base.transform(with_time_parts).transform(with_speed).transform(with_tip_percentage)
-    return enriched.transform(filter_speed).select(*CLEAN_COLUMNS)
+    return enriched.transform(filter_speed).select(*CLEAN_COLUMNS, *keep)
 
 
 def with_distance_category(df: DataFrame) -> DataFrame:
@@ -149,13 +162,13 @@ def with_day_type(df: DataFrame) -> DataFrame:
     return df.withColumn("day_type", day_type("pickup_dow"))
 
 
-def trip_metrics(clean: DataFrame) -> DataFrame:
+def trip_metrics(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Intermediate layer: clean trips with distance, time-of-day and day-type labels."""
     return (
         clean.transform(with_distance_category)
         .transform(with_time_period)
         .transform(with_day_type)
-        .select(*METRIC_COLUMNS)
+        .select(*METRIC_COLUMNS, *keep)
     )
 
 

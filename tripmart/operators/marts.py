@@ -23,9 +23,15 @@ from tripmart.functions.columns import (
     sunday_weekday,
     zone_label,
 )
+from tripmart.operators.cleaning import clean_trips
+from tripmart.schemas import KEPT_COLUMNS
 
 TOP_ZONES = 20
 
+# The amounts that make up a trip's total.
+CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+           "congestion_surcharge", "airport_fee", "cbd_congestion_fee"]
+
 
 def _count() -> F.Column:
     return F.count(F.lit(1)).alias("total_trips")
@@ -124,6 +130,67 @@ def payment_mix_drift(metrics: DataFrame, limit: float = 5.0) -> DataFrame:
         (F.abs("change_points") <= limit).alias("is_stable"))
 
 
+def revenue_breakdown(raw: DataFrame) -> DataFrame:
+    """Per month of pickup: revenue of the clean trips, its charges, and what the charges don't explain.
+
+    A missing charge counts as 0. ``mismatched_trips`` are those whose own total
+    is over half a cent away from the sum of their charges.
+    """
+    clean = clean_trips(raw, keep=[c for c in CHARGES if c not in KEPT_COLUMNS])
+    charged = sum((F.col(c) for c in CHARGES[1:]), F.col(CHARGES[0]))
+    own = sum((F.coalesce(c, F.lit(0.0)) for c in CHARGES[1:]), F.coalesce(CHARGES[0], F.lit(0.0)))
+    # rounding far below a cent takes away the noise of floating-point sums
+    gap = F.abs(F.round(F.col("total_amount") - own, 6))
+    unexplained = F.round(F.round(F.col("total_revenue") - charged, 6), 2)
+    months = clean.groupBy(F.trunc(F.to_date("pickup_datetime"), "month").alias("trip_month")).agg(
+        _count(),
+        exact_sum("total_amount").alias("total_revenue"),
+        *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(c) for c in CHARGES],
+        F.count_if(gap > 0.005).alias("mismatched_trips"),
+    )
+    return months.select("trip_month", "total_trips", "total_revenue", *CHARGES,
+                         unexplained.alias("unexplained"), "mismatched_trips")
+
+
+def route_travel_times(metrics: DataFrame) -> DataFrame:
+    """Per zone pair and time of day: trips, median and 90th percentile of minutes, and median fare.
+
+    Each is the smallest value of an actual trip that the given share of the
+    trips doesn't exceed. Trips are first counted per distinct value, so that a
+    busy route's window holds its distinct minutes and fares, not its trips.
+    """
+    route = ["pu_location_id", "do_location_id", "time_period"]
+    measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                         for c in ("trip_duration_min", "fare_amount")])
+    counts = metrics.select(*route, F.inline(measures)).groupBy(*route, "measure", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    values = Window.partitionBy(*route, "measure")
+    ranked = counts.withColumns({"upto": F.sum("n").over(values.orderBy("value")), "total": F.sum("n").over(values)})
+
+    def smallest(measure: str, percent: int) -> F.Column:
+        reached = (F.col("measure") == measure) & (F.col("upto") * 100 >= F.col("total") * percent)
+        return F.min(F.when(reached, F.col("value")))
+
+    return ranked.groupBy(*route).agg(
+        F.max("total").alias("total_trips"),
+        smallest("trip_duration_min", 50).cast("bigint").alias("median_duration_min"),
+        smallest("trip_duration_min", 90).cast("bigint").alias("p90_duration_min"),
+        smallest("fare_amount", 50).alias("median_fare"),
+    )
+
+
+def duration_rule_impact(raw: DataFrame) -> DataFrame:
+    """Trips, revenue, mean duration and mean speed that remain after cleaning under either duration rule."""
+    both = raw.withColumn("duration_rule", F.explode(F.array(F.lit("elapsed"), F.lit("boundary"))))
+    clean = clean_trips(both, duration_rule=F.col("duration_rule"), keep=["duration_rule"])
+    return clean.groupBy("duration_rule").agg(
+        F.count(F.lit(1)).alias("kept_trips"),
+        exact_sum("total_amount").alias("total_revenue"),
+        F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
+        exact_mean("avg_speed_mph").alias("avg_speed_mph"),
+    )
+
+
 def borough_summary(metrics: DataFrame, names: DataFrame) -> DataFrame:
     """Per pickup borough: trips, share of all trips, mean and total revenue.
 
@@ -156,8 +223,7 @@ def daily_by_borough(metrics: DataFrame, names: DataFrame) -> DataFrame:
     """Per pickup date and borough: trips, mean and total revenue, for per-borough daily series.
 
     As in ``borough_summary``, trips are first reduced to one row per date and
-    zone , so the broadcast join and the borough
-    sums see days times zones rows, not trips. Boroughs are grouped as stored;
+    zone, so the broadcast join and the borough sums see days times zones rows, not trips. Boroughs are grouped as stored;
     zones without a lookup row or borough fall under a NULL borough.
     """
     day_zones = metrics.groupBy(

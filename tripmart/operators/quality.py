@@ -101,27 +101,19 @@ def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
 def check_relationship(child: DataFrame, cols: list[str], parent: DataFrame, field: str) -> DataFrame:
     """Per child column, key values with no parent row and how many child rows carry them.
 
-    The child side is first reduced to its distinct keys with counts (a
-    partial aggregate), so only a few hundred rows per column meet the
-    parent in the anti join.
+    One pass over the child side reduces all its columns to their distinct keys
+    with counts, so only a few hundred rows per column meet the parent in the
+    anti join.
     """
     keys = parent.select(F.col(field).alias("location_id")).distinct()
-    parts = []
-    for c in cols:
-        counted = (
-            child.where(F.col(c).isNotNull())
-            .groupBy(F.col(c).alias("location_id"))
-            .agg(F.count(F.lit(1)).alias("failing_rows"))
-        )
-        parts.append(
-            counted.join(keys, "location_id", "left_anti").select(
-                F.lit(c).alias("column_name"), "location_id", "failing_rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    used = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("location_id")) for c in cols])
+    counted = (
+        child.select(F.inline(used))
+        .where(F.col("location_id").isNotNull())
+        .groupBy("column_name", "location_id")
+        .agg(F.count(F.lit(1)).alias("failing_rows"))
+    )
+    return counted.join(keys, "location_id", "left_anti").select("column_name", "location_id", "failing_rows")
 
 
 # The suite ---------------------------------------------------------------------

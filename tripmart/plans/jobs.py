@@ -84,7 +84,7 @@ def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.save_table(cleaning.fact_trips(_metrics(spark, data_dir)), FINAL, "fact_trips")
+    return pipeline.write_facts(_metrics(spark, data_dir), FINAL)
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -274,6 +274,26 @@ def payment_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payment_mix_drift(_metrics(spark, data_dir))
 
 
+def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue by charge."""
+    return marts.revenue_breakdown(landed_trips(spark, data_dir))
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times between two zones."""
+    return marts.route_travel_times(_metrics(spark, data_dir))
+
+
+def duration_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning keeps under either way of counting minutes."""
+    return marts.duration_rule_impact(landed_trips(spark, data_dir))
+
+
+def zone_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per pickup zone as it was named when each trip began."""
+    return lookups.zone_revenue_as_of(_metrics(spark, data_dir), zone_history_scd2(spark, data_dir))
+
+
 def hourly_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.hourly_by_day_type(_metrics(spark, data_dir))
 
@@ -422,6 +442,11 @@ def infer_trip_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.infer_file_schema(spark, table_path(data_dir, "taxi_trips"), RAW, "trips_inferred")
 
 
+def create_table_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create ``raw.trips_from_csv`` from the CSV exports; returns its columns."""
+    return text.create_table_from_csv(read_input(spark, data_dir, "landed_lines"), RAW, "trips_from_csv")
+
+
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.scan_csv(read_input(spark, data_dir, "landed_lines"))
 

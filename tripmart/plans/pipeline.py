@@ -57,6 +57,13 @@ def define_intermediate(clean: DataFrame, name: str = "trip_metrics") -> DataFra
 DASHBOARD_MARTS = ["daily_summary", "hourly_patterns", "zone_analysis"]
 
 
+def write_facts(metrics: DataFrame, layer: str = "final") -> DataFrame:
+    """Store the fact table in a folder per month of pickup, so that a query for one month reads only that month."""
+    month = F.trunc(F.to_date("pickup_datetime"), "month")
+    facts = fact_trips(metrics).withColumn("trip_month", month)
+    return storage.save_table(facts, layer, "fact_trips", partition_by=["trip_month"]).drop("trip_month")
+
+
 def write_marts(metrics: DataFrame, layer: str = "final", names: list[str] | None = None) -> dict[str, DataFrame]:
     """Write the fact table, then the aggregate marts from the stored facts.
 
@@ -68,7 +75,7 @@ def write_marts(metrics: DataFrame, layer: str = "final", names: list[str] | Non
     out: dict[str, DataFrame] = {}
     source = metrics
     if "fact_trips" in names:
-        source = out["fact_trips"] = storage.save_table(fact_trips(metrics), layer, "fact_trips")
+        source = out["fact_trips"] = write_facts(metrics, layer)
     for name, build in AGGREGATE_MARTS.items():
         if name in names:
             out[name] = storage.save_table(build(source), layer, name)

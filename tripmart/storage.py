@@ -10,6 +10,7 @@ temporary directory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,30 +48,37 @@ def new_table_dir(spark: SparkSession, db: str, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{db}.db/{name}-{uuid.uuid4().hex}"
 
 
-def save_table(df: DataFrame, layer: str | None, name: str) -> DataFrame:
+def save_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a Parquet table from a query and return it as stored.
 
     Each version has a folder of its own, so a table can be replaced by a query
     that reads it, and by a process whose catalog doesn't know earlier versions.
     Reading the stored table back cuts the lineage, so later steps and a lost
-    executor never recompute the query that built it.
+    executor never recompute the query that built it. ``partition_by`` lays the
+    table out in a folder per value of those columns.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
     folder = new_table_dir(spark, db, name)
+    if partition_by:
+        fresh = f"`{db}`.`{name}_{uuid.uuid4().hex}`"
+        df.write.partitionBy(*partition_by).format("parquet").option("path", folder).saveAsTable(fresh)
+        drop_table(spark, db, name)
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO `{db}`.`{name}`")
+        return read_layer(spark, db, name)
     df.write.parquet(folder)
     drop_table(spark, db, name)
     return spark.catalog.createTable(f"`{db}`.`{name}`", path=folder, source="parquet", schema=df.schema)
 
 
-def append_table(df: DataFrame, layer: str | None, name: str) -> None:
+def append_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a table, by column name; a table that doesn't exist is created."""
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
     if spark.catalog.tableExists(f"`{db}`.`{name}`"):
-        df.write.mode("append").format("parquet").saveAsTable(f"`{db}`.`{name}`")
+        df.write.mode("append").format("parquet").partitionBy(*partition_by).saveAsTable(f"`{db}`.`{name}`")
     else:
-        save_table(df, db, name)
+        save_table(df, db, name, partition_by)
 
 
 def ensure_table(spark: SparkSession, schema: T.StructType, layer: str | None, name: str) -> str:
