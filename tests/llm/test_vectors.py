@@ -33,6 +33,19 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert sum(got[k] == want[k] for k in want) >= 0.98 * len(want)
 
 
+def test_links_of_a_group_with_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(3000, 64))
+    data[:1000] = rng.normal(size=64) + 0.3 * data[:1000]
+    rows = [(i, x.tolist()) for i, x in enumerate(data)]
+    got = {r[0]: (r[1], r[2]) for r in v.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    want = expected(rows, 0.9)
+    assert all(got[k][0] <= want[k][0] for k in want)
+    assert sum(n for n, _ in got.values()) >= 0.9 * sum(n for n, _ in want.values())
+    assert all(got[k][1] == want[k][1] for k in want)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0]), (4, None), (5, []), (6, [0.0, 0.0]), (7, [1.0, None]),

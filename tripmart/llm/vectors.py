@@ -13,14 +13,32 @@ from pyspark.sql import functions as F
 from tripmart.llm.components import connected_components
 from tripmart.llm.shared import cut
 
-#: Nearest reference points that describe a vector, and how many two vectors must share to be compared.
-NEAREST, SHARED = 8, 2
+#: Nearest reference points that describe a vector; two vectors that share one are compared.
+NEAREST = 8
 #: Reference points are a sample of the vectors: this many times the root of their number, within bounds.
 PIVOT_FACTOR, FEWEST_PIVOTS, MOST_PIVOTS = 4, 16, 8192
+#: Least distance between two reference points, in times the largest distance of linked vectors.
+SPACING = 1.5
 #: Vectors of one list that are compared at once; longer lists are split into blocks that meet in pairs.
 BLOCK = 1500
 
 
+def _spaced(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The unit vectors without those that lie close to one before them.
+
+    A large group of near copies keeps one or few, so that all its members have
+    the same ones nearest.
+    """
+    most_alike = 1 - SPACING**2 * (1 - threshold)
+    kept = np.zeros_like(points)
+    count = 0
+    for point in points:
+        if not count or (kept[:count] @ point).max() < most_alike:
+            kept[count] = point
+            count += 1
+    return kept[:count]
+
+
 def _nearest_pivots(pivots: np.ndarray):
     """The reference points nearest to each vector, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +94,13 @@ def _links(threshold: float):
         np.put_along_axis(marks, at.reshape(near.shape), 1, axis=1)
         lower = marks[:, used < pivot]
         left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
-        found = (marks[left] @ marks[right].T >= min(SHARED, near.shape[1])) & (lower[left] @ lower[right].T == 0)
+        found = units[left] @ units[right].T >= threshold
         if x == y:
             found = np.triu(found, 1)
+        some, others = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+        found[np.ix_(some, others)] &= lower[left[some]] @ lower[right[others]].T == 0
         i, j = np.nonzero(found)
         i, j = left[i], right[j]
-        alike = np.concatenate([np.einsum("ij,ij->i", units[i[k : k + 100_000]], units[j[k : k + 100_000]])
-                                for k in range(0, len(i) + 1, 100_000)]) >= threshold
-        i, j = i[alike], j[alike]
         counts = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
         linked = np.flatnonzero(counts)
         labels = _lowest_labels(len(nodes), i, j)[linked]
@@ -104,9 +121,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     NULL and which are kept. Other columns are not read.
 
     Equal vectors are merged first. A vector is listed under its ``NEAREST``
-    reference points; those that share at least ``SHARED`` of them are compared
-    in double precision. Links found are right, but a pair that shares fewer
-    is missed.
+    reference points; those that share one are compared in double precision.
+    Links found are right, but a pair that shares none is missed. Reference
+    points keep a distance, so that members of a large group share theirs.
     """
     source = vectors.select(F.col(id_col).cast("long").alias("id"),
                             F.col(vector_col).cast("array<double>").alias("vector"))
@@ -120,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     pivots = np.zeros((max(1, len(sample)), max(map(len, sample), default=1)))
     for i, v in enumerate(sample):
         pivots[i, : len(v)] = np.array(v) / np.abs(v).max()
-    pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
+    pivots = _spaced(pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300), threshold)
 
     described = cut(merged.select("node", "copies", "vector").mapInArrow(
         _nearest_pivots(pivots), "node long, copies long, unit binary, pivots array<int>"))
