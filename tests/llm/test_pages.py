@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import random
 
+import pytest
+
 from tripmart.llm.pages import extract_text, main_text
 
 LONG = "This is a sentence, with a comma, that says something at length. It goes on; and on, until it ends."
@@ -28,6 +30,24 @@ def test_page_without_semantic_elements():
     assert main_text(page(article)) == f"Heading\n{LONG}\nShort.\n{LONG}"
 
 
+@pytest.mark.parametrize("article", [
+    f"<article><h1>Heading</h1><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div></article>",
+    f"<div><h1>Heading</h1><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div></div>",
+    f"<article><h1>Heading</h1><section><p>{LONG}</p><p>Short.</p></section><section><p>{LONG}</p></section></article>",
+    f"<div><h1>Heading</h1><div><p>{LONG}</p><p>Short.</p></div><div><p>{LONG}</p></div></div>",
+])
+def test_nested_parts_of_an_article(article):
+    assert main_text(page(article)) == f"Heading\n{LONG}\nShort.\n{LONG}"
+
+
+@pytest.mark.parametrize("wrap", ["article", "div"])
+@pytest.mark.parametrize(("outer", "item"), [("ul", "li"), ("blockquote", "p")])
+def test_paragraphs_around_a_long_list_or_quotation(wrap, outer, item):
+    items = "".join(f"<{item}>{LONG}</{item}>" for _ in range(20))
+    article = f"<{wrap}><h1>Heading</h1><p>Before it.</p><{outer}>{items}</{outer}><p>After it.</p></{wrap}>"
+    assert main_text(page(article)) == "\n".join(["Heading", "Before it.", *[LONG] * 20, "After it."])
+
+
 def test_generated_articles_come_back_whole():
     rng = random.Random(9)
     for _ in range(200):

@@ -35,6 +35,11 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"div", "section", "article", "main", "body", "ul", "ol", "dl", "table", "blockquote", "td", "th", "aside",
               "nav", "header", "footer", "form", "figure"}
+#: Elements that are a part of a text and never all of it.
+PARTS = {"p", "ul", "ol", "dl", "li", "dt", "dd", "blockquote", "pre", "figure", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Share of the content's text that the element taken as the article holds at least.
+NEARLY_ALL = 0.9
 
 
 @dataclasses.dataclass
@@ -57,6 +62,14 @@ def _is_apart(tag: str, attributes: str, open_tags: list[str]) -> bool:
                for name, a, b, c in found)
 
 
+def _text_sizes(found: list[Block]) -> dict[int, int]:
+    sizes: dict[int, int] = defaultdict(int)
+    for b in found:
+        for element in b.elements:
+            sizes[element] += len(b.text)
+    return sizes
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without elements that are apart from its content."""
     out: list[Block] = []
@@ -129,8 +142,10 @@ def content(found: list[Block]) -> list[Block]:
     Every tag path gets its text length and punctuation marks per block. The
     ratios are smoothed over neighbouring blocks, fused by multiplication, and
     blocks on paths above the mean are content. The smallest element that holds
-    most of their text is the article: headings and short paragraphs in it
-    belong to it whatever their own ratios.
+    nearly all of their text, or the ``article`` or ``main`` element around it,
+    is the article: headings and short paragraphs in it belong to it whatever
+    their own ratios, and so do headings right before it. Content elsewhere
+    stays if its path is above the mean without its neighbours, too.
     """
     if len(found) < 2:
         return found
@@ -146,20 +161,26 @@ def content(found: list[Block]) -> list[Block]:
     fused = smooth[0] * smooth[1]
     strength = np.array([fused[by_path[b.path]].mean() for b in found])
     chosen = strength >= strength.mean()
-    held: dict[int, float] = defaultdict(float)
-    for b, size, use in zip(found, sizes, chosen, strict=True):
-        if use:
-            for element in b.elements:
-                held[element] += size
-    most = [e for e, size in held.items() if size > 0.5 * sizes[chosen].sum()]
+    total = sizes[chosen].sum()
+    held = _text_sizes([b for b, use in zip(found, chosen, strict=True) if use])
+    most = [e for e, size in held.items() if size >= NEARLY_ALL * total]
+    strong = chosen & (ratios[0] * ratios[1] >= strength.mean())
     if not most:
         return [b for b, use in zip(found, chosen, strict=True) if use]
     # elements are numbered as they open, so the last of those that hold most text is the innermost
     article = max(most)
-    if sum(article in b.elements for b in found) == 1:  # a single long paragraph: its siblings belong to it
-        inner = next(b.elements for b in found if article in b.elements)
-        article = inner[max(0, inner.index(article) - 1)]
-    return [b for b in found if article in b.elements]
+    inner = next(b for b in found if article in b.elements)
+    k = inner.elements.index(article)
+    tags = inner.path.split("/")[: k + 1]
+    if k and sum(article in b.elements for b in found) == 1:  # a single long paragraph: its siblings belong to it
+        k -= 1
+    while k and tags[k] in PARTS:
+        k -= 1
+    k = next((tags.index(t) for t in ("article", "main") if t in tags[: k + 1]), k)
+    article, parent = inner.elements[k], inner.elements[k - 1] if k else None
+    first = next(i for i, b in enumerate(found) if article in b.elements)
+    return [b for i, (b, use) in enumerate(zip(found, strong, strict=True)) if use or article in b.elements
+            or i < first and b.path.split("/")[-1] in HEADINGS and parent in b.elements[-2:-1]]
 
 
 def main_text(page: str | None) -> str:
