@@ -48,6 +48,23 @@ def test_paragraphs_around_a_long_list_or_quotation(wrap, outer, item):
     assert main_text(page(article)) == "\n".join(["Heading", "Before it.", *[LONG] * 20, "After it."])
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("wrap", ["form", "div class='content has-sidebar'", "div class='post comments-enabled'"])
+def test_content_in_an_element_that_seems_apart(wrap, tag):
+    text = f"<{tag}><h1>Heading</h1><p>{LONG}</p><p>{LONG}</p></{tag}>"
+    comments = f"<div class=comments><p>{LONG} I agree.</p></div>"
+    whole = f"<html><body><{wrap}><nav>Menu</nav>{text}{comments}<footer>Imprint</footer></{wrap.split()[0]}></body></html>"
+    assert main_text(whole) == f"Heading\n{LONG}\n{LONG}"
+
+
+def test_comments_longer_than_the_article():
+    comments = "".join(f"<article><p>{LONG} I agree.</p></article>" for _ in range(9))
+    for tag in ("article", "div"):
+        text = f"<{tag}><h1>Heading</h1><p>{LONG}</p><p>{LONG}</p></{tag}>"
+        inner = comments if tag == "article" else comments.replace("article>", "div>")[:700]
+        assert main_text(f"<body>{text}<div class=comments>{inner}</div></body>") == f"Heading\n{LONG}\n{LONG}"
+
+
 def test_generated_articles_come_back_whole():
     rng = random.Random(9)
     for _ in range(200):

@@ -21,9 +21,11 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var"}
-#: Elements that never hold an article's own text, whatever their ratios.
-APART = {"nav", "footer", "aside", "form", "button", "select", "menu", "noscript", "template", "svg", "head", "dialog",
-         "object", "canvas", "audio", "video", "math", *RAW}
+#: Elements whose text is not part of the page as shown.
+UNSEEN = {"button", "select", "menu", "noscript", "template", "svg", "head", "dialog", "object", "canvas", "audio",
+          "video", "math", *RAW}
+#: Elements that stand beside an article, unless they hold the page's content.
+APART = {"nav", "footer", "aside", "form"}
 #: Words in class, id or role that say the same of other elements.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|footnav|hidden|legal|login|"
@@ -40,6 +42,8 @@ PARTS = {"p", "ul", "ol", "dl", "li", "dt", "dd", "blockquote", "pre", "figure",
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of the content's text that the element taken as the article holds at least.
 NEARLY_ALL = 0.9
+#: An element that seems apart holds the page's content if the text beside it is less than this share of its own.
+LITTLE = 0.25
 
 
 @dataclasses.dataclass
@@ -51,15 +55,18 @@ class Block:
     path: str
 
 
+def _is_unseen(tag: str, attributes: str) -> bool:
+    return tag in UNSEEN or tag not in {"html", "body", "article", "main"} and any(
+        name.lower() == "hidden" or name.lower() == "style" and re.search(r"display\s*:\s*none", a or b or c, re.I)
+        for name, a, b, c in ATTRIBUTE.findall(attributes))
+
+
 def _is_apart(tag: str, attributes: str, open_tags: list[str]) -> bool:
     if tag in APART or tag == "header" and not {"article", "main"} & set(open_tags):
         return True
-    if tag in {"html", "body", "article", "main"} or not attributes:
-        return False
-    found = ATTRIBUTE.findall(attributes)
-    return any(name.lower() == "hidden" or name.lower() != "style" and APART_NAMES.search(a or b or c)
-               or name.lower() == "style" and re.search(r"display\s*:\s*none", a or b or c, re.I)
-               for name, a, b, c in found)
+    return tag not in {"html", "body", "article", "main"} and any(
+        name.lower() not in {"hidden", "style"} and APART_NAMES.search(a or b or c)
+        for name, a, b, c in ATTRIBUTE.findall(attributes))
 
 
 def _text_sizes(found: list[Block]) -> dict[int, int]:
@@ -70,10 +77,39 @@ def _text_sizes(found: list[Block]) -> dict[int, int]:
     return sizes
 
 
+def _without_apart(found: list[Block], apart: set[int]) -> list[Block]:
+    """The blocks outside the elements ``apart``, of which those that hold the page's content don't count.
+
+    These are the ones around the longest ``main`` or ``article`` element. On a
+    page without such an element, they are those with over half of the text and
+    little beside them.
+    """
+    marked = [apart.intersection(b.elements) for b in found]
+    if not any(marked):
+        return found
+    sizes = _text_sizes(found)
+    around = {e: (tag, b.elements[:k]) for b in found
+              for k, (e, tag) in enumerate(zip(b.elements, b.path.split("/"), strict=True)) if e in apart
+              or tag in {"article", "main"}}
+    named = [e for e, (tag, _) in around.items() if tag in {"article", "main"}]
+    if named:
+        holding = set(around[max(named, key=lambda e: (around[e][0] == "main", sizes[e]))][1])
+    else:
+        total, holding = sum(len(b.text) for b in found), set()
+        for e in sorted(apart & sizes.keys()):
+            if sizes[e] > 0.5 * total:
+                beside = sum(len(b.text) for b, m in zip(found, marked, strict=True)
+                             if e not in b.elements and m <= holding)
+                if beside < LITTLE * sizes[e]:
+                    holding.add(e)
+    return [b for b, m in zip(found, marked, strict=True) if m <= holding]
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without elements that are apart from its content."""
     out: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # name, number, whether it or an element around it is apart
+    stack: list[tuple[str, int, bool]] = []  # name, number, whether it or an element around it is unseen
+    apart: set[int] = set()
     held: list[str] = []
     count = at = 0
 
@@ -99,7 +135,8 @@ def blocks(page: str) -> list[Block]:
         if tag == "br":
             held.append("\n")
         if tag in INLINE or tag in EMPTY and tag != "hr":
-            hidden = not found[1] and tag in INLINE and found[3] and _is_apart(tag, found[3], [])
+            hidden = not found[1] and tag in INLINE and found[3] and (
+                _is_unseen(tag, found[3]) or _is_apart(tag, found[3], []))
             if not hidden:
                 continue
             # an inline element that is apart ends where its own end tag stands
@@ -131,9 +168,11 @@ def blocks(page: str) -> list[Block]:
                     break
         count += 1
         around = bool(stack and stack[-1][2])
-        stack.append((tag, count, around or _is_apart(tag, found[3], [t for t, _, _ in stack])))
+        if _is_apart(tag, found[3], [t for t, _, _ in stack]):
+            apart.add(count)
+        stack.append((tag, count, around or _is_unseen(tag, found[3])))
     close()
-    return out
+    return _without_apart(out, apart)
 
 
 def content(found: list[Block]) -> list[Block]:
