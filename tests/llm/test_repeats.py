@@ -46,8 +46,9 @@ def texts() -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize("bucket", [30_000, 7])
-def test_removes_what_all_windows_show(spark, texts, monkeypatch, bucket):
+@pytest.mark.parametrize(("bucket", "widespread"), [(30_000, 1000), (7, 1000), (7, 12)])
+def test_removes_what_all_windows_show(spark, texts, monkeypatch, bucket, widespread):
+    monkeypatch.setattr(repeats, "WIDESPREAD", widespread)
     monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", bucket)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = repeats.remove_repeats(docs, length=100).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
@@ -55,6 +56,30 @@ def test_removes_what_all_windows_show(spark, texts, monkeypatch, bucket):
         (a, b, c, bytearray(d)) for a, b, c, d in expected(texts, 100)]
 
 
+def test_no_task_merges_all_places_of_a_frequent_passage(spark, monkeypatch):
+    merged = repeats._merged
+
+    def bounded(length):
+        merge = merged(length)
+
+        def run(group):
+            assert sum(len(t) // 24 for t in group["texts"]) <= 40
+            return merge(group)
+
+        return run
+
+    monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", 20)
+    monkeypatch.setattr(repeats, "_merged", bounded)
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    passage = prose(150)
+    texts = [prose(90) + passage + prose(90) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(docs, length=100).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    assert [tuple(r)[1:] for r in sorted(got.collect())] == [
+        (a, b, c, bytearray(d)) for a, b, c, d in expected(texts, 100)]
+
+
 def test_merged_runs_are_the_sorted_suffixes(texts):
     rng = random.Random(4)
     suffixes = [t.encode()[i:][:60] for t in texts if t for i in range(0, len(t), 7)]

@@ -8,6 +8,10 @@ suffixes and sends them front-coded: a suffix is stored as the length of the
 prefix that it shares with the one before, and the rest. The receiving task
 merges the sorted runs with a loser tree that compares two suffixes only beyond
 the prefix they are known to share.
+
+Suffixes that begin with the same bytes meet in one task. Where they are too many
+for that, as with a passage found in a large part of all texts, the windows at
+their anchors are counted by hash instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ from tripmart.llm.shared import BASE, RollingHash, chunks, cut, mixed, stored
 
 #: Bytes hashed to choose anchors.
 SEED = 32
-#: Suffixes that one merging task takes, on average.
+#: Suffixes that one merging task takes, on average, and the most that may begin with the same ``SEED`` bytes.
 BUCKET_SUFFIXES = 30_000
+#: Places from which a window is looked up where it stands instead of in a join.
+WIDESPREAD = 1000
 LENGTH = 400
 
 
@@ -79,7 +85,8 @@ def _find_anchors(length: int):
                 for t in texts[a:b]:
                     found = anchors(text, begin, begin + len(t), length, seeds)
                     out.append(np.column_stack((found, *(x.astype(np.int64) for x in
-                                                         _surroundings(text, begin, found, length)))))
+                                                         _surroundings(text, begin, found, length)),
+                                                seeds[begin + found[:, 0]].astype(np.int64))))
                     counts.append(len(found))
                     begin += len(t)
             if not counts:
@@ -88,9 +95,9 @@ def _find_anchors(length: int):
             owner = np.repeat(np.arange(len(counts)), counts)
             columns = [batch.column(c).take(pa.array(owner)) for c in ("text_hash", "carrier")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(rows[:, k].astype(np.int32)) for k in range(3)), *(pa.array(rows[:, k])
-                                                                                        for k in (3, 4))],
-                ["text_hash", "carrier", "at", "first", "last", "after", "before"],
+                [*columns, *(pa.array(rows[:, k].astype(np.int32)) for k in range(3)),
+                 *(pa.array(rows[:, k]) for k in (3, 4)), pa.array(rows[:, 5].astype(np.int32))],
+                ["text_hash", "carrier", "at", "first", "last", "after", "before", "seed"],
             )
 
     return run
@@ -194,8 +201,53 @@ def _run_of(suffixes: list[tuple[bytes, bytes, int, int, int, int]]) -> bytes:
     return _pack(numbers.T.tobytes(), b"".join(rests), b"".join(s[1] for s in suffixes))
 
 
-def _sorted_runs(length: int):
-    """Each task's suffixes as one front-coded run per bucket; equal first 32 bytes go to one bucket."""
+def _windows(length: int, frequent: set[int]):
+    """Start and hash of every window at the anchors whose seeds are ``frequent``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, owners = [], []
+            for i, (t, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(),
+                                                strict=True)):
+                data = t.encode()
+                for p in places:
+                    if p["seed"] in frequent:
+                        pieces.append(data[p["first"] : p["last"] + length])
+                        owners.append((i, p["at"], p["first"]))
+            for a, b in chunks(pieces):
+                text = RollingHash(np.frombuffer(b"".join(pieces[a:b]), np.uint8))
+                sizes = np.array([len(x) for x in pieces[a:b]])
+                counts = sizes - length + 1
+                place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                begin = np.repeat(np.cumsum(sizes) - sizes, counts) + place
+                i, at, first = np.repeat(np.array(owners[a:b]), counts, axis=0).T
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_hash").take(pa.array(i)), pa.array(at.astype(np.int32)),
+                     pa.array((first + place).astype(np.int32)),
+                     pa.array(text.of(begin, begin + length).astype(np.int64))],
+                    ["text_hash", "at", "start", "key"],
+                )
+
+    return run
+
+
+def _first_and_last(keys: np.ndarray):
+    """First and last start, at each anchor, of the windows whose hashes are among ``keys``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = pa.array(np.isin(batch.column("key").to_numpy(), keys))
+            found = pa.Table.from_batches([batch.filter(hit)]).group_by(["text_hash", "at"]).aggregate(
+                [("start", "min"), ("start", "max")])
+            found = found.select(["text_hash", "at", "start_min", "start_max"])
+            yield from found.rename_columns(["text_hash", "at", "low", "high"]).to_batches()
+
+    return run
+
+
+def _sorted_runs(length: int, frequent: set[int]):
+    """Each task's suffixes as one front-coded run per bucket; equal first 32 bytes go to one bucket.
+
+    Those whose seeds are ``frequent`` are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets: dict[int, list] = {}
@@ -205,6 +257,8 @@ def _sorted_runs(length: int):
             for i, (t, places, count) in enumerate(rows):
                 data = t.encode()
                 for p in places:
+                    if p["seed"] in frequent:
+                        continue
                     at, first, last = p["at"], p["first"], p["last"]
                     suffix = data[at : last + length]
                     key = int.from_bytes(hashlib.blake2b(suffix[:SEED], digest_size=8).digest(), "little") % count
@@ -347,22 +401,39 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = texts.withColumn("text_hash", F.unhex(F.md5("text")))
     copies = texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1")
     found = texts.mapInArrow(_find_anchors(length), "text_hash binary, carrier long, at int, first int, last int, "
-                                                    "after long, before long")
+                                                    "after long, before long, seed int")
     with stored(found) as found:
         keyed = found.withColumn("key", F.explode(F.array("after", "before"))).where("key != 0")
         spot = F.xxhash64("text_hash", "at")
         # stored, so that the join can split the key of a frequent passage over several tasks
         twice = cut(keyed.groupBy("key").agg(F.min(spot).alias("one"), F.max(spot).alias("other"))
                     .where("one != other").select("key"))
-        places = keyed.join(twice, "key").groupBy("text_hash", "at", "first", "last").agg(
+        places = keyed.join(twice, "key").groupBy("text_hash", "at", "first", "last", "seed").agg(
             F.min("carrier").alias("carrier"))
         places = cut(places.groupBy("text_hash").agg(
-            F.min("carrier").alias("carrier"), F.collect_list(F.struct("at", "first", "last")).alias("places")))
+            F.min("carrier").alias("carrier"), F.collect_list(F.struct("at", "first", "last", "seed")).alias("places")))
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    seeds = places.select(F.explode("places.seed").alias("seed")).groupBy("seed").count()
+    frequent = {r[0] for r in seeds.where(F.col("count") > BUCKET_SUFFIXES).select("seed").collect()}
     runs = (texts.join(places, ["text_hash", "carrier"])
             .select("text_hash", "text", "places", F.lit(total // BUCKET_SUFFIXES + 1).alias("buckets"))
-            .mapInArrow(_sorted_runs(length), "bucket long, run binary, texts binary"))
+            .mapInArrow(_sorted_runs(length, frequent), "bucket long, run binary, texts binary"))
     spans = runs.groupBy("bucket").applyInPandas(_merged(length), "text_hash binary, begin long, end long")
+    if frequent:
+        some = places.where(F.arrays_overlap("places.seed", F.array(*map(F.lit, frequent))))
+        windows = texts.join(some, ["text_hash", "carrier"]).select("text_hash", "text", "places").mapInArrow(
+            _windows(length, frequent), "text_hash binary, at int, start int, key long")
+        with stored(windows) as windows:
+            twice = cut(windows.groupBy("key").count().where("count > 1"))
+            widespread = np.array([r[0] for r in twice.where(F.col("count") >= WIDESPREAD).select("key").collect()],
+                                  np.int64)
+            rare = windows.join(twice.where(F.col("count") < WIDESPREAD), "key")
+            ranges = rare.select("text_hash", "at", F.col("start").alias("low"), F.col("start").alias("high")).union(
+                windows.mapInArrow(_first_and_last(widespread), "text_hash binary, at int, low int, high int"))
+            # windows at one anchor overlap, so the first and the last cover what lies between them
+            spans = spans.union(cut(ranges.groupBy("text_hash", "at").agg(
+                F.min("low").cast("long").alias("begin"), (F.max("high") + F.lit(length)).cast("long").alias("end"),
+            ).drop("at")))
     spans = spans.groupBy("text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return cut(spans.join(copies, "text_hash", "full").select("text_hash", "copies", "spans"))
 
