@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tripmart.llm.personal import find_personal_data, known_forms, luhn
+from tripmart.llm.personal import find_personal_data, known_forms, luhn, other_identifiers
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -36,6 +36,12 @@ def test_known_forms_equal_the_patterns():
         known_forms(text)
 
 
+def test_long_identifiers_are_found_whole():
+    for identifier in ("QX-" + "12345678" * 20, "x" * 100 + "-1234", "1234-" + "x" * 100):
+        assert list(other_identifiers(f"contact: {identifier}, thanks", [])) == [(9, 9 + len(identifier))]
+    assert len(list(other_identifiers("a1234 " * 100_000 + "1" * 200_000, []))) == 100_001
+
+
 def test_contexts_of_known_forms_reveal_other_identifiers(spark):
     rng = random.Random(5)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))

@@ -21,7 +21,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: An identifier of unknown form: letters, digits and joining marks with at least this many digits.
 NUMBER, IDENTIFIER, LEAST_DIGITS = re.compile(r"[0-9]+"), string.ascii_letters + string.digits + "_/-", 4
-#: Longest identifier and context looked at, in characters.
+IDENTIFIER_REST = re.compile(r"[A-Za-z0-9_/-]*+")
+#: Longest context looked at, in characters.
 REACH = 64
 #: Rounds of scoring, distinct trusted values that a pattern needs, and the score from which it counts.
 ROUNDS, SUPPORT, TRUST = 3, 5, 0.8
@@ -66,10 +67,6 @@ def context(text: str, start: int) -> str:
     return " ".join(NUMBER.sub("0", w) for w in words)
 
 
-def _is_bounded(text: str, end: int) -> bool:
-    return end >= len(text) or text[end] not in IDENTIFIER
-
-
 def other_identifiers(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """Spans of words with digits that no known form covers."""
     covered = sorted((a, b) for _, a, b in taken)
@@ -77,16 +74,13 @@ def other_identifiers(text: str, taken: list[tuple[str, int, int]]) -> Iterator[
     for m in NUMBER.finditer(text):
         if m.start() < done:
             continue
-        before = text[max(done, m.start() - REACH) : m.start()]
-        start = m.start() - (len(before) - len(before.rstrip(IDENTIFIER)))
-        after = text[m.start() : m.start() + REACH]
-        end = m.start() + len(after) - len(after.lstrip(IDENTIFIER))
-        done = end
+        start = done + len(text[done : m.start()].rstrip(IDENTIFIER))
+        done = end = IDENTIFIER_REST.match(text, m.start()).end()
         while k < len(covered) and covered[k][1] <= start:
             k += 1
-        if (k == len(covered) or covered[k][0] >= end) and _is_bounded(text, end):
-            if sum(c.isdigit() for c in text[start:end]) >= LEAST_DIGITS:
-                yield start, end
+        if (k == len(covered) or covered[k][0] >= end) and (
+                sum(c.isdigit() for c in text[start:end]) >= LEAST_DIGITS):
+            yield start, end
 
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
