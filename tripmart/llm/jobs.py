@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.alignment import align_tokens, count_links, links_of, score_links
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pages import extract_text
@@ -18,8 +19,10 @@ from tripmart.llm.personal import KINDS, find_personal_data
 from tripmart.llm.quality import quality
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.secrets import RULES, find_secrets
+from tripmart.llm.shared import cut, stored
 from tripmart.llm.tokens import count_tokens, encode_documents, tokenizer_file
 from tripmart.llm.vectors import near_duplicate_vectors
+from tripmart.llm.word_tries import encode_texts
 
 #: Secret rules whose matches are counted and digested on their own.
 BASE_RULES = ("assign", "access", "hex")
@@ -100,3 +103,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document."""
     return quality(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, and how usual those matches are in the whole table."""
+    aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                           tokenizer_file("piece_bpe_32k.model"), with_overlaps=False)
+    sides = [F.transform(f"groups.{side}", _joined) for side in ("a", "b")]
+    listed = F.array_join(F.zip_with(*sides, lambda a, b: F.concat(a, F.lit("|"), b)), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("")
+    # the links are read twice, to count them and to look their counts up
+    with stored(aligned.select("doc_id", *(F.size(F.flatten(f"groups.{s}")).cast("long").alias(f"n_{s}") for s in "ab"),
+                               F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"),
+                               links_of("groups").alias("links"))) as rows:
+        return cut(score_links(rows, count_links(rows)).select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def _joined(ids: Column) -> Column:
+    """Decimal ids, joined by commas."""
+    return F.array_join(ids.cast("array<string>"), ",")
+
+
+def document_trie_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, special tokens among them, and the text they decode to, as digests."""
+    encoded = encode_texts(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                           {"<|endoftext|>": 50256})
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(_joined(F.col("token_ids")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

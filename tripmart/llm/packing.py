@@ -41,7 +41,8 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(ranks: bytes, special: tuple[tuple[str, int], ...]) -> Encoder:
+def encoder_of(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> Encoder:
+    """The encoder of a .tiktoken file's content, kept for a worker's next batches."""
     return Encoder(ranks, special)
 
 
@@ -123,7 +124,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, special: dict[str, int] | None
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks, marks)
+        encoder = encoder_of(ranks, marks)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
 
         def rows(done: list[tuple]) -> pa.RecordBatch:

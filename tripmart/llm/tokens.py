@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Characters of the longest piece that a worker remembers; text without spaces can make pieces of any length.
+LONGEST = 100
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNSPACED = regex.compile(r"\P{White_Space}+")
 
@@ -41,11 +43,12 @@ class Pieces(dict):
         self.encode, self.anywhere = encode, anywhere
 
     def __missing__(self, piece: str) -> object:
-        if len(self) >= REMEMBERED:
-            self.clear()
         unsafe = not self.anywhere and (not piece or piece[0].isspace() or piece[-1].isspace())
         value = None if unsafe else self.encode(" " + piece)
-        self[piece] = value
+        if len(piece) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = value
         return value
 
     def of(self, text: str) -> list:
@@ -95,7 +98,10 @@ class Neighbours(dict):
         return self.ends[token]
 
     def __missing__(self, pair: tuple) -> bool:
-        self[pair] = fits = self._fit(*pair)
+        fits = self._fit(*pair)
+        if len(self) >= 4 * REMEMBERED:
+            self.clear()
+        self[pair] = fits
         return fits
 
     def _fit(self, before: object, token: object) -> bool:
@@ -166,9 +172,11 @@ class ByteBpe:
         for word in self.words.findall(piece):
             ids = self.seen.get(word)
             if ids is None:
-                if len(self.seen) >= REMEMBERED:
-                    self.seen.clear()
-                ids = self.seen[word] = self.encode_word(word.encode())
+                ids = self.encode_word(word.encode())
+                if len(word) <= LONGEST:
+                    if len(self.seen) >= REMEMBERED:
+                        self.seen.clear()
+                    self.seen[word] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -233,9 +241,11 @@ class PrefixCounts:
     def count_word(self, word: str) -> int:
         known = self.words.get(word)
         if known is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            known = self.words[word] = self.ended(word, len(word))[-1]
+            known = self.ended(word, len(word))[-1]
+            if len(word) <= LONGEST:
+                if len(self.words) >= REMEMBERED:
+                    self.words.clear()
+                self.words[word] = known
         return known
 
     def count_piece(self, piece: str) -> int:
