@@ -46,9 +46,8 @@ def texts() -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize(("bucket", "widespread"), [(30_000, 1000), (7, 1000), (7, 12)])
-def test_removes_what_all_windows_show(spark, texts, monkeypatch, bucket, widespread):
-    monkeypatch.setattr(repeats, "WIDESPREAD", widespread)
+@pytest.mark.parametrize("bucket", [30_000, 7, 2])  # frequent passages, and their parts, begin at this many places
+def test_removes_what_all_windows_show(spark, texts, monkeypatch, bucket):
     monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", bucket)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = repeats.remove_repeats(docs, length=100).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")

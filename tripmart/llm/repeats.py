@@ -16,8 +16,9 @@ their anchors are counted by hash instead, which any number of tasks can share.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,12 @@ from tripmart.llm.shared import BASE, RollingHash, chunks, cut, mixed, stored
 SEED = 32
 #: Suffixes that one merging task takes, on average, and the most that may begin with the same ``SEED`` bytes.
 BUCKET_SUFFIXES = 30_000
-#: Places from which a window is looked up where it stands instead of in a join.
-WIDESPREAD = 1000
 LENGTH = 400
 
+PIECES_AND_RUNS = pa.schema([("bucket", pa.int64()), ("run", pa.binary()), ("texts", pa.binary()),
+                             ("text_hash", pa.binary()), ("at", pa.int32()), ("first", pa.int32()),
+                             ("piece", pa.binary())])
+
 
 def anchors(text: RollingHash, begin: int, end: int, length: int, seeds: np.ndarray) -> np.ndarray:
     """Anchors of all ``length``-byte windows in [begin, end): rows of position, first and last window start."""
@@ -201,28 +204,21 @@ def _run_of(suffixes: list[tuple[bytes, bytes, int, int, int, int]]) -> bytes:
     return _pack(numbers.T.tobytes(), b"".join(rests), b"".join(s[1] for s in suffixes))
 
 
-def _windows(length: int, frequent: set[int]):
-    """Start and hash of every window at the anchors whose seeds are ``frequent``."""
+def _windows(length: int):
+    """Start and hash of every window in the pieces of text around frequent anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces, owners = [], []
-            for i, (t, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(),
-                                                strict=True)):
-                data = t.encode()
-                for p in places:
-                    if p["seed"] in frequent:
-                        pieces.append(data[p["first"] : p["last"] + length])
-                        owners.append((i, p["at"], p["first"]))
+            pieces, firsts = batch.column("piece").to_pylist(), batch.column("first").to_numpy()
             for a, b in chunks(pieces):
                 text = RollingHash(np.frombuffer(b"".join(pieces[a:b]), np.uint8))
                 sizes = np.array([len(x) for x in pieces[a:b]])
                 counts = sizes - length + 1
                 place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 begin = np.repeat(np.cumsum(sizes) - sizes, counts) + place
-                i, at, first = np.repeat(np.array(owners[a:b]), counts, axis=0).T
+                i = np.repeat(np.arange(a, b), counts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_hash").take(pa.array(i)), pa.array(at.astype(np.int32)),
-                     pa.array((first + place).astype(np.int32)),
+                    [batch.column("text_hash").take(pa.array(i)), batch.column("at").take(pa.array(i)),
+                     pa.array((firsts[i] + place).astype(np.int32)),
                      pa.array(text.of(begin, begin + length).astype(np.int64))],
                     ["text_hash", "at", "start", "key"],
                 )
@@ -230,23 +226,35 @@ def _windows(length: int, frequent: set[int]):
     return run
 
 
-def _first_and_last(keys: np.ndarray):
-    """First and last start, at each anchor, of the windows whose hashes are among ``keys``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = pa.array(np.isin(batch.column("key").to_numpy(), keys))
-            found = pa.Table.from_batches([batch.filter(hit)]).group_by(["text_hash", "at"]).aggregate(
-                [("start", "min"), ("start", "max")])
-            found = found.select(["text_hash", "at", "start_min", "start_max"])
-            yield from found.rename_columns(["text_hash", "at", "low", "high"]).to_batches()
+def _repeated_pieces(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans at frequent anchors whose windows occur twice, found by counting the windows' hashes.
+
+    A hash that stands in very many places is looked up in parts, so that no task
+    gets all of them.
+    """
+    windows = pieces.mapInArrow(_windows(length), "text_hash binary, at int, start int, key long")
+    with stored(windows) as windows:
+        twice = cut(windows.groupBy("key").count().where("count > 1"))
+        parts = (twice.agg(F.max("count")).first()[0] or 0) // BUCKET_SUFFIXES + 1
+        windows = windows.withColumn("part", F.pmod(F.xxhash64("text_hash"), F.lit(parts)))
+        repeated = windows.select("key", "part").distinct().join(twice, "key").select("key", "part")
+        # windows at one anchor overlap, so the first and the last cover what lies between them
+        spans = windows.join(repeated, ["key", "part"]).groupBy("text_hash", "at").agg(
+            F.min("start").cast("long").alias("begin"), (F.max("start") + F.lit(length)).cast("long").alias("end"))
+        return cut(spans.drop("at"))
 
-    return run
+
+def _batch(**columns: Sequence) -> pa.RecordBatch:
+    """Rows with only some of the columns of runs and pieces."""
+    count = len(next(iter(columns.values())))
+    arrays = [pa.array(columns.get(f.name, [None] * count), f.type) for f in PIECES_AND_RUNS]
+    return pa.RecordBatch.from_arrays(arrays, schema=PIECES_AND_RUNS)
 
 
 def _sorted_runs(length: int, frequent: set[int]):
     """Each task's suffixes as one front-coded run per bucket; equal first 32 bytes go to one bucket.
 
-    Those whose seeds are ``frequent`` are left out.
+    Where a seed is ``frequent`` there is a row with the bytes of all windows at the anchor instead.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,12 +262,14 @@ def _sorted_runs(length: int, frequent: set[int]):
             hashes = batch.column("text_hash").to_pylist()
             rows = zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(),
                        batch.column("buckets").to_pylist(), strict=True)
+            pieces = []
             for i, (t, places, count) in enumerate(rows):
                 data = t.encode()
                 for p in places:
+                    at, first, last = p["at"], p["first"], p["last"]
                     if p["seed"] in frequent:
+                        pieces.append((hashes[i], at, first, data[first : last + length]))
                         continue
-                    at, first, last = p["at"], p["first"], p["last"]
                     suffix = data[at : last + length]
                     key = int.from_bytes(hashlib.blake2b(suffix[:SEED], digest_size=8).digest(), "little") % count
                     buckets.setdefault(key, []).append((suffix, data[first:at], i, at, first, last))
@@ -270,10 +280,9 @@ def _sorted_runs(length: int, frequent: set[int]):
                 blobs.append(_run_of(found))
                 used = sorted({s[2] for s in found})
                 texts.append(np.array(used, np.int64).tobytes() + b"".join(names[16 * u : 16 * u + 16] for u in used))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(blobs, pa.binary()), pa.array(texts, pa.binary())],
-                ["bucket", "run", "texts"],
-            )
+            yield _batch(bucket=keys, run=blobs, texts=texts)
+            if pieces:
+                yield _batch(**dict(zip(("text_hash", "at", "first", "piece"), zip(*pieces, strict=True), strict=True)))
 
     return run
 
@@ -414,26 +423,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.min("carrier").alias("carrier"), F.collect_list(F.struct("at", "first", "last", "seed")).alias("places")))
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
     seeds = places.select(F.explode("places.seed").alias("seed")).groupBy("seed").count()
+    # at most one in BUCKET_SUFFIXES of the places adds a seed here
     frequent = {r[0] for r in seeds.where(F.col("count") > BUCKET_SUFFIXES).select("seed").collect()}
-    runs = (texts.join(places, ["text_hash", "carrier"])
+    rows = (texts.join(places, ["text_hash", "carrier"])
             .select("text_hash", "text", "places", F.lit(total // BUCKET_SUFFIXES + 1).alias("buckets"))
-            .mapInArrow(_sorted_runs(length, frequent), "bucket long, run binary, texts binary"))
-    spans = runs.groupBy("bucket").applyInPandas(_merged(length), "text_hash binary, begin long, end long")
-    if frequent:
-        some = places.where(F.arrays_overlap("places.seed", F.array(*map(F.lit, frequent))))
-        windows = texts.join(some, ["text_hash", "carrier"]).select("text_hash", "text", "places").mapInArrow(
-            _windows(length, frequent), "text_hash binary, at int, start int, key long")
-        with stored(windows) as windows:
-            twice = cut(windows.groupBy("key").count().where("count > 1"))
-            widespread = np.array([r[0] for r in twice.where(F.col("count") >= WIDESPREAD).select("key").collect()],
-                                  np.int64)
-            rare = windows.join(twice.where(F.col("count") < WIDESPREAD), "key")
-            ranges = rare.select("text_hash", "at", F.col("start").alias("low"), F.col("start").alias("high")).union(
-                windows.mapInArrow(_first_and_last(widespread), "text_hash binary, at int, low int, high int"))
-            # windows at one anchor overlap, so the first and the last cover what lies between them
-            spans = spans.union(cut(ranges.groupBy("text_hash", "at").agg(
-                F.min("low").cast("long").alias("begin"), (F.max("high") + F.lit(length)).cast("long").alias("end"),
-            ).drop("at")))
+            .mapInArrow(_sorted_runs(length, frequent), "bucket long, run binary, texts binary, text_hash binary, "
+                                                        "at int, first int, piece binary"))
+    # stored if it is read twice, so that the texts are joined once
+    with stored(rows) if frequent else contextlib.nullcontext(rows) as rows:
+        runs = rows.where("run IS NOT NULL").select("bucket", "run", "texts")
+        spans = runs.groupBy("bucket").applyInPandas(_merged(length), "text_hash binary, begin long, end long")
+        if frequent:
+            pieces = rows.where("piece IS NOT NULL").select("text_hash", "at", "first", "piece")
+            spans = cut(spans.union(_repeated_pieces(pieces, length)))
     spans = spans.groupBy("text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return cut(spans.join(copies, "text_hash", "full").select("text_hash", "copies", "spans"))
 
