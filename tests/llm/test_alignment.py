@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 from collections import Counter
 
@@ -28,11 +29,16 @@ def aligned(spark, texts):
     return alignment.align_tokens(docs.repartition(3), tokenizer_file(RANKS), tokenizer_file(MODEL)).cache()
 
 
-def both_sides(text: str) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]]]:
-    """Ids and bytes by the libraries, none where the bytes differ from the text after a space."""
+@functools.cache
+def byte_level() -> Tokenizer:
     library = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json").decode())
     library.encode_special_tokens = True
-    encoded = library.encode(f" {text}", add_special_tokens=False)
+    return library
+
+
+def both_sides(text: str) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]]]:
+    """Ids and bytes by the libraries, none where the bytes differ from the text after a space."""
+    encoded = byte_level().encode(f" {text}", add_special_tokens=False)
     symbols = {chr(256 + i): b for i, b in enumerate(
         b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b))}
     a = [(i, bytes(symbols.get(c, ord(c)) for c in t)) for i, t in zip(encoded.ids, encoded.tokens, strict=True)]
@@ -58,14 +64,15 @@ def test_groups_and_overlaps_equal_a_comparison_of_all_tokens(aligned, texts):
         assert [(o["a"], o["b"]) for o in rows[i]["overlaps"]] == [
             (x, y) for x, (s, e) in enumerate(at) for y, (f, g) in enumerate(bt) if s < g and f < e], repr(text)
         cuts = sorted({e for _, e in at} & {e for _, e in bt})
-        want = [([t for (t, _), (_, e) in zip(a, at, strict=True) if begin < e <= end],
-                 [t for (t, _), (_, e) in zip(b, bt, strict=True) if begin < e <= end])
-                for begin, end in zip([0, *cuts], cuts, strict=False)]
-        assert [(g["a"], g["b"]) for g in rows[i]["groups"]] == want, repr(text)
+        groups = [[[t for (t, _), (_, e) in zip(side, of, strict=True) if begin < e <= end]
+                   for side, of in ((a, at), (b, bt))] for begin, end in zip([0, *cuts], cuts, strict=False)]
+        assert rows[i]["groups"] == ";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups), repr(text)
+        assert [tuple(p) for p in rows[i]["links"]] == [(x[-1], y[-1]) for x, y in groups]
+        assert (rows[i]["n_a"], rows[i]["n_b"]) == (len(a), len(b))
 
 
 def test_scores_follow_from_counts_over_the_whole_table(aligned):
-    links = aligned.select("doc_id", alignment.links_of("groups").alias("links")).cache()
+    links = aligned.select("doc_id", "links").cache()
     pairs = {r["doc_id"]: [tuple(p) for p in r["links"]] for r in links.collect()}
     counts = Counter(p for of in pairs.values() for p in of)
     most = Counter()
@@ -80,6 +87,6 @@ def test_scores_follow_from_counts_over_the_whole_table(aligned):
 def test_a_table_without_rows_gives_none(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     aligned = alignment.align_tokens(docs, tokenizer_file(RANKS), tokenizer_file(MODEL), with_overlaps=False)
-    links = aligned.select("doc_id", alignment.links_of("groups").alias("links"))
-    assert aligned.columns == ["doc_id", "groups"]
+    links = aligned.select("doc_id", "links")
+    assert aligned.columns == ["doc_id", "n_a", "n_b", "groups", "links"]
     assert alignment.score_links(links, alignment.count_links(links)).collect() == []

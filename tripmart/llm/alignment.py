@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,7 +26,9 @@ from tripmart.llm.packing import encoder_of
 from tripmart.llm.shared import chunks
 from tripmart.llm.tokens import LONGEST, REMEMBERED
 
-PAIR = "array<struct<a: int, b: int>>"
+PAIRS = "array<struct<a: int, b: int>>"
+#: What follows an id in the text form of groups: another id, side b's ids, the next group, or nothing.
+MARKS = [",", "|", ";", ""]
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -104,13 +107,32 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), values)
 
 
-def _groups(a: Side, b: Side, pairs: pd.DataFrame) -> pa.ListArray:
-    """Each document's tokens, cut wherever both sides end a token."""
-    links = pairs[a.ends[pairs["a"]] == b.ends[pairs["b"]]].sort_values("a")
-    tokens = [_lists(pa.array(side.tokens), np.diff(links[name].to_numpy() + 1, prepend=0))
-              for name, side in (("a", a), ("b", b))]
-    return _lists(pa.StructArray.from_arrays(tokens, ["a", "b"]),
-                  np.bincount(a.document[links["a"]], minlength=len(a.counts)))
+def _links(a: Side, b: Side, pairs: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of tokens that end at the same byte, in order."""
+    return pairs[a.ends[pairs["a"]] == b.ends[pairs["b"]]].sort_values("a")
+
+
+@functools.lru_cache(maxsize=1)
+def _numbers(count: int) -> pa.Array:
+    """Every id below ``count`` in decimal, followed by each separator."""
+    return pa.array([f"{i}{mark}" for i in range(count) for mark in MARKS])
+
+
+def _listed(a: Side, b: Side, links: pd.DataFrame) -> pa.Array:
+    """Each document's groups as text: the tokens of both sides, cut wherever both end one."""
+    ends = [links["a"].to_numpy() + 1, links["b"].to_numpy() + 1]
+    out = np.zeros(len(a.tokens) + len(b.tokens), np.int64)
+    for k, side in enumerate((a, b)):
+        group = np.searchsorted(ends[k], np.arange(len(side.tokens)), side="right")
+        # side b's tokens follow those of side a in the same group
+        before = np.concatenate(([0], ends[1 - k]))[group + k]
+        mark = np.zeros(len(side.tokens), np.int64)
+        mark[ends[k] - 1] = 1 + k
+        out[np.arange(len(side.tokens)) + before] = side.tokens * len(MARKS) + mark
+    counts = a.counts + b.counts
+    out[np.cumsum(counts)[counts > 0] - 1] += 1  # no mark after the last group
+    texts = _numbers(int(max(a.tokens.max(initial=0), b.tokens.max(initial=0)) // 65536 + 1) * 65536).take(pa.array(out))
+    return pc.binary_join(_lists(texts, counts), "")
 
 
 def _overlaps(a: Side, b: Side, pairs: pd.DataFrame) -> pa.ListArray:
@@ -129,12 +151,13 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
     ``ranks`` is the content of a .tiktoken file, ``model`` that of a .model file
     whose pieces begin words with a space; both encode the text after one space,
     and special tokens inside a text are ordinary text. Returns one row per input
-    row, repeated rows included: the id column, ``groups`` (the smallest runs of
-    ids on both sides that cover the same bytes, in order) and, unless left out,
-    ``overlaps`` (numbers, from 0, of all tokens that share a byte). Texts that
-    are NULL or empty, or that a model changes so that its tokens no longer stand
-    for the text's bytes, have no tokens and empty lists. Other columns are not
-    read.
+    row, repeated rows included: the id column, ``n_a`` and ``n_b`` (tokens of each
+    side), ``groups`` (the smallest runs of ids on both sides that cover the same
+    bytes, in order, as in ``1,2|3;4|5,6``), ``links`` (the last id of each side of
+    every group: tokens that end at the same byte) and, unless left out,
+    ``overlaps`` (numbers, from 0, of all tokens that share a byte). Texts that are
+    NULL or empty, or that a model changes so that its tokens no longer stand for
+    the text's bytes, have no tokens and empty groups. Other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, segments, sizes = encoder_of(ranks), _segments(model), token_sizes(ranks)
@@ -147,20 +170,21 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
                          for t, ids in zip(texts[begin:end], b_ids, strict=True)]
                 a, b = Side(a_ids, sizes), Side(b_ids, segments.sizes)
                 pairs = overlapping(a, b)
-                columns = [batch.column(id_col).slice(begin, end - begin), _groups(a, b, pairs)]
+                links = _links(a, b, pairs)
+                linked = pa.StructArray.from_arrays([pa.array(side.tokens[links[name]]) for name, side in
+                                                     (("a", a), ("b", b))], ["a", "b"])
+                columns = [batch.column(id_col).slice(begin, end - begin), pa.array(a.counts), pa.array(b.counts),
+                           _listed(a, b, links),
+                           _lists(linked, np.bincount(a.document[links["a"]], minlength=end - begin))]
                 if with_overlaps:
                     columns.append(_overlaps(a, b, pairs))
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "groups", "overlaps"][: len(columns)])
+                yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
+    names = [id_col, "n_a", "n_b", "groups", "links", "overlaps"]
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     kind = source.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(run, f"`{id_col}` {kind}, groups array<struct<a: array<int>, b: array<int>>>"
-                                  + f", overlaps {PAIR}" * with_overlaps)
-
-
-def links_of(groups: str) -> F.Column:
-    """The last token of each side of every group: two tokens that end at the same byte."""
-    return F.transform(groups, lambda g: F.struct(F.element_at(g["a"], -1).alias("a"), F.element_at(g["b"], -1).alias("b")))
+    return source.mapInArrow(run, f"`{id_col}` {kind}, n_a long, n_b long, groups string, links {PAIRS}"
+                                  + f", overlaps {PAIRS}" * with_overlaps)
 
 
 def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:

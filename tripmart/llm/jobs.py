@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.alignment import align_tokens, count_links, links_of, score_links
+from tripmart.llm.alignment import align_tokens, count_links, score_links
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.pages import extract_text
@@ -109,15 +109,12 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens match in every document, and how usual those matches are in the whole table."""
     aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
                            tokenizer_file("piece_bpe_32k.model"), with_overlaps=False)
-    sides = [F.transform(f"groups.{side}", _joined) for side in ("a", "b")]
-    listed = F.array_join(F.zip_with(*sides, lambda a, b: F.concat(a, F.lit("|"), b)), ";")
-    digest = F.when(F.size("groups") > 0, F.sha2(listed, 256)).otherwise("")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     # the links are read twice, to count them and to look their counts up
-    with stored(aligned.select("doc_id", *(F.size(F.flatten(f"groups.{s}")).cast("long").alias(f"n_{s}") for s in "ab"),
-                               F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"),
-                               links_of("groups").alias("links"))) as rows:
+    with stored(aligned.select("doc_id", "n_a", "n_b", digest, "links")) as rows:
         return cut(score_links(rows, count_links(rows)).select(
-            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+            "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+            "groups_sha256"))
 
 
 def _joined(ids: Column) -> Column:
