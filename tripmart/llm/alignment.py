@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.packing import encoder_of
 from tripmart.llm.shared import chunks
-from tripmart.llm.tokens import LONGEST, REMEMBERED
+from tripmart.llm.tokens import LONGEST, REMEMBERED, slices
 
 PAIRS = "array<struct<a: int, b: int>>"
 #: What follows an id in the text form of groups: another id, side b's ids, the next group, or nothing.
@@ -212,7 +212,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, links_col: str = "links")
     kept = [f for f in aligned.schema if f.name != links_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             links = batch.column(links_col)
             sizes = links.value_lengths().fill_null(0).to_numpy()
             pairs = links.flatten()

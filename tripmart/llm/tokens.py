@@ -319,7 +319,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _byte_bpe(ranks)
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 ids = [bpe.encode(t or "") for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(id_col), pa.array([len(i) // 4 for i in ids], pa.int64()),
@@ -332,7 +332,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     return source.mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, token_ids binary, decoded binary")
 
 
-def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
     """A batch in parts, so that their ids fit in memory together."""
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
