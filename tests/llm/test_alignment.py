@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import random
+import struct
 from collections import Counter
 
 import pytest
@@ -48,6 +49,10 @@ def both_sides(text: str) -> tuple[list[tuple[int, bytes]], list[tuple[int, byte
     return (a, b) if same else ([], [])
 
 
+def linked(links: bytes) -> list[tuple[int, int]]:
+    return list(struct.iter_unpack("<ii", links))
+
+
 def ranges(side: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
     ends = [0]
     for _, token in side:
@@ -67,13 +72,13 @@ def test_groups_and_overlaps_equal_a_comparison_of_all_tokens(aligned, texts):
         groups = [[[t for (t, _), (_, e) in zip(side, of, strict=True) if begin < e <= end]
                    for side, of in ((a, at), (b, bt))] for begin, end in zip([0, *cuts], cuts, strict=False)]
         assert rows[i]["groups"] == ";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups), repr(text)
-        assert [tuple(p) for p in rows[i]["links"]] == [(x[-1], y[-1]) for x, y in groups]
+        assert linked(rows[i]["links"]) == [(x[-1], y[-1]) for x, y in groups]
         assert (rows[i]["n_a"], rows[i]["n_b"]) == (len(a), len(b))
 
 
 def test_scores_follow_from_counts_over_the_whole_table(aligned):
     links = aligned.select("doc_id", "links").cache()
-    pairs = {r["doc_id"]: [tuple(p) for p in r["links"]] for r in links.collect()}
+    pairs = {r["doc_id"]: linked(r["links"]) for r in links.collect()}
     counts = Counter(p for of in pairs.values() for p in of)
     most = Counter()
     for (_, b), n in counts.items():

@@ -154,8 +154,8 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
     row, repeated rows included: the id column, ``n_a`` and ``n_b`` (tokens of each
     side), ``groups`` (the smallest runs of ids on both sides that cover the same
     bytes, in order, as in ``1,2|3;4|5,6``), ``links`` (the last id of each side of
-    every group: tokens that end at the same byte) and, unless left out,
-    ``overlaps`` (numbers, from 0, of all tokens that share a byte). Texts that are
+    every group, which end at the same byte, as pairs of little-endian 32-bit
+    integers) and, unless left out, ``overlaps`` (numbers, from 0, of all tokens that share a byte). Texts that are
     NULL or empty, or that a model changes so that its tokens no longer stand for
     the text's bytes, have no tokens and empty groups. Other columns are not read.
     """
@@ -163,7 +163,7 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
         encoder, segments, sizes = encoder_of(ranks), _segments(model), token_sizes(ranks)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for begin, end in chunks([t.encode() for t in texts]):
+            for begin, end in chunks([t.encode() for t in texts], 1 << 19):
                 b_ids = [segments.encode(t) for t in texts[begin:end]]
                 # the letter before the space is a token of its own; behind it the encoder can cut at spaces
                 a_ids = [np.frombuffer(encoder.encode(f"a {t}")[4:] if len(ids) else b"", np.int32)
@@ -171,11 +171,10 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
                 a, b = Side(a_ids, sizes), Side(b_ids, segments.sizes)
                 pairs = overlapping(a, b)
                 links = _links(a, b, pairs)
-                linked = pa.StructArray.from_arrays([pa.array(side.tokens[links[name]]) for name, side in
-                                                     (("a", a), ("b", b))], ["a", "b"])
+                linked = np.column_stack((a.tokens[links["a"]], b.tokens[links["b"]])).astype("<i4")
+                counts = np.bincount(a.document[links["a"]], minlength=end - begin)
                 columns = [batch.column(id_col).slice(begin, end - begin), pa.array(a.counts), pa.array(b.counts),
-                           _listed(a, b, links),
-                           _lists(linked, np.bincount(a.document[links["a"]], minlength=end - begin))]
+                           _listed(a, b, links), pa.array([p.tobytes() for p in np.split(linked, np.cumsum(counts)[:-1])])]
                 if with_overlaps:
                     columns.append(_overlaps(a, b, pairs))
                 yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
@@ -183,10 +182,15 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
     names = [id_col, "n_a", "n_b", "groups", "links", "overlaps"]
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     kind = source.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(run, f"`{id_col}` {kind}, n_a long, n_b long, groups string, links {PAIRS}"
+    return source.mapInArrow(run, f"`{id_col}` {kind}, n_a long, n_b long, groups string, links binary"
                                   + f", overlaps {PAIRS}" * with_overlaps)
 
 
+def _codes(links: pa.Array) -> np.ndarray:
+    """Both ids of each link of some texts as one number."""
+    return np.frombuffer(b"".join(x or b"" for x in links.to_pylist()), "<i8")
+
+
 def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
     """How often each pair of ids is linked in the whole table: ``a``, ``b`` and ``n``.
 
@@ -194,7 +198,13 @@ def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
     vocabularies bound the number of pairs, a few for each token, however large
     the table.
     """
-    return aligned.select(F.inline(links_col)).groupBy("a", "b").agg(F.count("*").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, n = np.unique(_codes(batch.column(0)), return_counts=True)
+            ids = codes.view("<i4").reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(n)], ["a", "b", "n"])
+
+    return aligned.select(links_col).mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, links_col: str = "links") -> DataFrame:
@@ -205,24 +215,21 @@ def score_links(aligned: DataFrame, counts: DataFrame, links_col: str = "links")
     ties included) and ``count_sum`` (the links' counts together). The links
     themselves are left out.
     """
-    table = counts.toPandas().sort_values(["a", "b"])
-    codes = (table["a"].to_numpy(np.int64) << 32) + table["b"].to_numpy(np.int64)
-    n = table["n"].to_numpy(np.int64)
-    best = n == table.groupby("b")["n"].transform("max").to_numpy(np.int64)
+    table = counts.toPandas()
+    codes = np.column_stack((table["a"], table["b"])).astype("<i4").view("<i8").ravel()
+    order = np.argsort(codes)
+    codes, n = codes[order], table["n"].to_numpy(np.int64)[order]
+    best = (table["n"] == table.groupby("b")["n"].transform("max")).to_numpy()[order]
     kept = [f for f in aligned.schema if f.name != links_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             links = batch.column(links_col)
-            sizes = links.value_lengths().fill_null(0).to_numpy()
-            pairs = links.flatten()
-            a, b = (pairs.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-            at = np.searchsorted(codes, (a << 32) + b)
-            ends = np.cumsum(sizes)
-            sums = [np.concatenate(([0], np.cumsum(x[at]))) for x in (best, n)]
+            sizes = pc.fill_null(pc.binary_length(links), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+            at, ends = np.searchsorted(codes, _codes(links)), np.cumsum(sizes)
+            sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64))) for x in (best, n)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(sizes.astype(np.int64)),
-                 *(pa.array((s[ends] - s[ends - sizes]).astype(np.int64)) for s in sums)],
+                [*(batch.column(f.name) for f in kept), pa.array(sizes), *(pa.array(s[ends] - s[ends - sizes]) for s in sums)],
                 [*(f.name for f in kept), "n_links", "n_best", "count_sum"],
             )
 
