@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,23 +109,56 @@ def cents_to_dollars(cents: str | Column) -> Column:
     return _col(cents) / 100.0
 
 
-def exact_sum(x: str | Column) -> Column:
-    """Sum of a measure, taken in decimals of twelve places.
+# Units of the whole numbers that a value is split into to be added exactly, the largest first.
+LIMBS = {"millions": "1000000", "thousandths": "0.001", "rest": "0.0000000001"}
+
+
+def sum_parts(x: str | Column) -> Column:
+    """The exact sum of a measure, in parts that can be added up again, and how many values it has.
 
-    The total doesn't depend on row order or partitioning, as a floating-point
-    sum would. Values beyond decimals, NaN and the infinities among them, are
-    summed as they are and carry through.
+    Each value is split into whole numbers of three units, down to the tenth
+    decimal place, and these are added as integers. So the total doesn't depend on
+    row order or partitioning, as a floating-point sum would, and no decimals are
+    handled for each row. Values of 10**15 and beyond, NaN and the infinities are
+    added as they are and carry through.
     """
     value = _col(x).cast("double")
-    usual = F.abs(value) < 1e15
-    exact = F.sum(F.when(usual, value).cast("decimal(28,12)")).cast("double")
-    others = F.sum(F.when(~usual, value))
-    return F.when(others.isNotNull(), others + F.coalesce(exact, F.lit(0.0))).otherwise(exact)
+    usual = F.when(F.abs(value) < 1e15, value)
+    millions = F.floor(usual / 1e6)
+    below = usual - millions * F.lit(1e6)
+    thousandths = F.floor(below * 1000)
+    rest = F.rint((below - thousandths / F.lit(1000.0)) * 1e10)
+    return F.struct(
+        *[F.sum(limb.cast("bigint")).alias(name) for name, limb in zip(LIMBS, (millions, thousandths, rest), strict=True)],
+        F.sum(F.when(~(F.abs(value) < 1e15), value)).alias("others"),
+        F.count(value).alias("n"),
+    )
+
+
+def add_parts(parts: str | Column) -> Column:
+    """Parts of several sums as those of their total."""
+    return F.struct(*[F.sum(_col(parts)[name]).alias(name) for name in (*LIMBS, "others", "n")])
+
+
+def sum_of(parts: Column) -> Column:
+    """The sum that ``sum_parts`` or ``add_parts`` gives in parts; NULL if there was no value."""
+    exact = sum((F.coalesce(parts[name], F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal(unit)) for name, unit in
+                 LIMBS.items()), F.lit(Decimal(0))).cast("double")
+    return F.when(parts["n"] > 0, F.coalesce(parts["others"] + exact, exact))
+
+
+def mean_of(parts: Column) -> Column:
+    return F.try_divide(sum_of(parts), parts["n"]).cast("double")
+
+
+def exact_sum(x: str | Column) -> Column:
+    """Sum of a measure that doesn't depend on row order or partitioning."""
+    return sum_of(sum_parts(x))
 
 
 def exact_mean(x: str | Column) -> Column:
     """Mean of a measure over its non-NULL values, from its exact sum."""
-    return F.try_divide(exact_sum(x), F.count(_col(x))).cast("double")
+    return mean_of(sum_parts(x))
 
 
 def rounded_share(part: str | Column, whole: str | Column, places: int = 2) -> Column:

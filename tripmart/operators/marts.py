@@ -14,12 +14,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.functions.columns import (
+    add_parts,
     exact_mean,
     exact_sum,
+    mean_of,
     payment_label,
     rounded_share,
+    sum_of,
+    sum_parts,
     sunday_weekday,
     zone_label,
 )
@@ -33,18 +38,57 @@ CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "imp
            "congestion_surcharge", "airport_fee", "cbd_congestion_fee"]
 
 
+# Measures that the published marts add up or average.
+MEASURES = ["total_amount", "trip_distance", "tip_amount", "tip_percentage", "avg_speed_mph", "trip_duration_min"]
+# What the marts by date, hour, weekday, period and payment code group by.
+TIME_KEYS = ["pickup_datetime", "pickup_hour", "pickup_dow", "day_type", "time_period", "payment_type"]
+
+
 def _count() -> F.Column:
     return F.count(F.lit(1)).alias("total_trips")
 
 
+def trip_sums(metrics: DataFrame) -> DataFrame:
+    """Partial sums from which the six published marts are rolled up, in one pass over the trips.
+
+    There is one row per date, hour and payment code (``by_zone`` is false), and
+    one per pickup zone (``by_zone`` is true), so that the table's size follows
+    from the calendar and the zones, not from the number of trips. ``trips`` holds
+    the number of trips, and each measure's column its sum in parts. The marts
+    take these rows in place of trips.
+    """
+    days = metrics.withColumn("pickup_datetime", F.date_trunc("day", "pickup_datetime").cast("timestamp_ntz"))
+    sums = days.groupingSets([TIME_KEYS, ["pu_location_id"]], *TIME_KEYS, "pu_location_id").agg(
+        (F.grouping("pu_location_id") == 0).alias("by_zone"), F.count(F.lit(1)).alias("trips"),
+        *[sum_parts(c).alias(c) for c in MEASURES])
+    return sums
+
+
+def _trips(rows: DataFrame) -> F.Column:
+    """Number of trips behind a group of trips or of partial sums."""
+    return (F.sum("trips") if "trips" in rows.columns else F.count(F.lit(1))).alias("total_trips")
+
+
+def _parts(rows: DataFrame, measure: str) -> F.Column:
+    return add_parts(measure) if isinstance(rows.schema[measure].dataType, T.StructType) else sum_parts(measure)
+
+
+def _sum(rows: DataFrame, measure: str) -> F.Column:
+    return sum_of(_parts(rows, measure))
+
+
+def _mean(rows: DataFrame, measure: str) -> F.Column:
+    return mean_of(_parts(rows, measure))
+
+
 def daily_summary(metrics: DataFrame) -> DataFrame:
     """Per calendar date of pickup: trips, mean distance, revenue, mean revenue and duration."""
     return metrics.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
-        _count(),
-        exact_mean("trip_distance").alias("avg_distance"),
-        exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("total_amount").alias("avg_revenue"),
-        F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
+        _trips(metrics),
+        _mean(metrics, "trip_distance").alias("avg_distance"),
+        _sum(metrics, "total_amount").alias("total_revenue"),
+        _mean(metrics, "total_amount").alias("avg_revenue"),
+        _mean(metrics, "trip_duration_min").alias("avg_duration_min"),
     )
 
 
@@ -55,9 +99,9 @@ def zone_analysis(metrics: DataFrame, zone_col: str = "pu_location_id") -> DataF
     one per zone id, so the unpartitioned window runs over a few hundred rows.
     """
     zones = metrics.groupBy(F.col(zone_col).alias("zone_id")).agg(
-        _count(),
-        exact_mean("total_amount").alias("avg_revenue"),
-        exact_sum("total_amount").alias("total_revenue"),
+        _trips(metrics),
+        _mean(metrics, "total_amount").alias("avg_revenue"),
+        _sum(metrics, "total_amount").alias("total_revenue"),
     )
     return share_of_total(zones, "total_trips", "popularity_pct").select(
         "zone_id", "total_trips", "popularity_pct", "avg_revenue", "total_revenue"
@@ -255,9 +299,9 @@ def share_of_total(df: DataFrame, count_col: str, out: str = "share_pct", places
 def hourly_patterns(metrics: DataFrame) -> DataFrame:
     """Per hour of day across all dates: trips, mean revenue and mean per-trip speed."""
     return metrics.groupBy("pickup_hour").agg(
-        _count(),
-        exact_mean("total_amount").alias("avg_revenue"),
-        exact_mean("avg_speed_mph").alias("avg_speed"),
+        _trips(metrics),
+        _mean(metrics, "total_amount").alias("avg_revenue"),
+        _mean(metrics, "avg_speed_mph").alias("avg_speed"),
     )
 
 
@@ -273,20 +317,20 @@ def hourly_by_day_type(metrics: DataFrame) -> DataFrame:
 def revenue_by_day_of_week(metrics: DataFrame) -> DataFrame:
     """Per ISO weekday with its day type: trips, revenue and mean tip share."""
     return metrics.groupBy("pickup_dow", "day_type").agg(
-        _count(),
-        exact_mean("total_amount").alias("avg_revenue"),
-        exact_sum("total_amount").alias("total_revenue"),
-        exact_mean("tip_percentage").alias("avg_tip_pct"),
+        _trips(metrics),
+        _mean(metrics, "total_amount").alias("avg_revenue"),
+        _sum(metrics, "total_amount").alias("total_revenue"),
+        _mean(metrics, "tip_percentage").alias("avg_tip_pct"),
     )
 
 
 def tips_by_payment_type(metrics: DataFrame) -> DataFrame:
     """Per payment code (NULL its own group): label, trips, tips and tip share."""
     agg = metrics.groupBy("payment_type").agg(
-        _count(),
-        exact_mean("tip_amount").alias("avg_tip"),
-        exact_mean("tip_percentage").alias("avg_tip_pct"),
-        exact_sum("tip_amount").alias("total_tips"),
+        _trips(metrics),
+        _mean(metrics, "tip_amount").alias("avg_tip"),
+        _mean(metrics, "tip_percentage").alias("avg_tip_pct"),
+        _sum(metrics, "tip_amount").alias("total_tips"),
     )
     return agg.select(
         "payment_type", payment_label("payment_type").alias("payment_label"),
@@ -297,10 +341,10 @@ def tips_by_payment_type(metrics: DataFrame) -> DataFrame:
 def speed_by_time_period(metrics: DataFrame) -> DataFrame:
     """Per time-of-day period: trips, mean speed, mean distance and mean duration."""
     return metrics.groupBy("time_period").agg(
-        _count(),
-        exact_mean("avg_speed_mph").alias("avg_speed"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        F.avg("trip_duration_min").cast("double").alias("avg_duration_min"),
+        _trips(metrics),
+        _mean(metrics, "avg_speed_mph").alias("avg_speed"),
+        _mean(metrics, "trip_distance").alias("avg_distance"),
+        _mean(metrics, "trip_duration_min").alias("avg_duration_min"),
     )
 
 

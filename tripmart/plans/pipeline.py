@@ -6,16 +6,16 @@ stops the later ones. ``build_marts_ungated`` builds everything without
 tests.
 
 Staging and intermediate stay unmaterialised, as named relations; the fact
-table is written once and the six aggregate marts are computed from the
-stored fact table, so the cleaning logic runs once per build rather than
-once per mart. Each mart is a single hash aggregation with map-side partial
-aggregation, so a zone or hour that carries a large share of trips never
-lands whole in one task.
+table is written once, one pass over it gives partial sums, and the six
+aggregate marts are rolled up from those. Every step is a hash aggregation with
+map-side partial aggregation, so a zone or hour that carries a large share of
+trips never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,20 +65,28 @@ def write_facts(metrics: DataFrame, layer: str = "final") -> DataFrame:
 
 
 def write_marts(metrics: DataFrame, layer: str = "final", names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Write the fact table, then the aggregate marts from the stored facts.
+    """Write the fact table, then the aggregate marts from one pass over the stored facts.
 
     ``names`` picks a subset of the marts. Without the fact table among them,
-    each aggregate reads the trip metrics directly, so the trip-level table is
-    never written just to be aggregated.
+    the trip metrics are read directly, so the trip-level table is never written
+    just to be aggregated. The marts are rolled up from the small table of
+    partial sums, and written at the same time.
     """
     names = names or MART_NAMES
     out: dict[str, DataFrame] = {}
     source = metrics
     if "fact_trips" in names:
         source = out["fact_trips"] = write_facts(metrics, layer)
-    for name, build in AGGREGATE_MARTS.items():
-        if name in names:
-            out[name] = storage.save_table(build(source), layer, name)
+    aggregates = [name for name in AGGREGATE_MARTS if name in names]
+    if aggregates:
+        sums = storage.save_table(marts.trip_sums(source), layer, "trip_sums")
+
+        def write(name: str) -> DataFrame:
+            rows = sums.where(F.col("by_zone") == (name == "zone_analysis"))
+            return storage.save_table(AGGREGATE_MARTS[name](rows), layer, name)
+
+        with ThreadPoolExecutor(len(aggregates)) as pool:
+            out.update(zip(aggregates, pool.map(write, aggregates), strict=True))
     return out
 
 
