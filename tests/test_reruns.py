@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import subprocess
 import sys
 
+from tripmart import storage
+from tripmart.plans import jobs
+
 JOBS = ["load_raw_trips", "daily_summary", "load_seed", "quarantine_rejected_trips", "stream_ingest",
         "refresh_daily_counts", "append_changes", "load_new_files", "load_by_name", "load_tolerant",
         "infer_trip_schema", "star_schema", "mask_personal_data", "fact_trips", "run_checks", "publish_marts",
@@ -32,3 +36,18 @@ def counts(folder: str, data: str) -> dict:
 def test_second_process_replaces_the_tables(tmp_path, data_root):
     first = counts(str(tmp_path), f"{data_root}/sf0.001")
     assert counts(str(tmp_path), f"{data_root}/sf0.001") == first
+
+
+def test_a_replaced_table_keeps_two_versions_on_disk(spark, scratch):
+    for n in range(5):
+        stored = storage.save_table(spark.range(n), "raw", "replaced")
+        assert stored.count() == n
+    assert len(glob.glob(f"{scratch}/warehouse/raw.db/replaced-*")) == 2
+    assert storage.save_table(spark.range(3).withColumnRenamed("id", "other"), "raw", "replaced").columns == ["other"]
+
+
+def test_a_second_run_of_the_stream_takes_new_files_only(spark, data_root, scratch):
+    table = jobs.stream_ingest(spark, f"{data_root}/sf0.001")
+    rows, files = table.count(), set(table.inputFiles())
+    again = jobs.stream_ingest(spark, f"{data_root}/sf0.001")
+    assert (again.count(), set(again.inputFiles())) == (rows, files)

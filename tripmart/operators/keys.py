@@ -14,6 +14,10 @@ def with_surrogate_key(df: DataFrame, cols: list[str], out: str = "trip_key") ->
     return df.withColumn(out, surrogate_key(*cols))
 
 
+#: Rows that one range may hold, so that tasks don't grow with the table.
+RANGE_ROWS = 2_000_000
+
+
 def with_sequence_id(
     df: DataFrame,
     order_by: str,
@@ -36,7 +40,7 @@ def with_sequence_id(
        starting offset, which is broadcast back to the rows.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // RANGE_ROWS + 1)
     tiebreak = "__tiebreak"
     ranged = (
         df.withColumn(tiebreak, F.monotonically_increasing_id())

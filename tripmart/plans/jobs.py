@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart import storage
 from tripmart.functions import register_sql_functions
 from tripmart.functions.columns import cents_to_dollars, distance_km
-from tripmart.operators import cleaning, keys, lookups, marts, quality
+from tripmart.operators import anonymous, cleaning, keys, lookups, marts, quality
 from tripmart.plans import pipeline, star
 from tripmart.schemas import RAW_COLUMNS, ZONE_LOOKUP_SCHEMA
 from tripmart.sources import files, text
@@ -31,6 +31,8 @@ MATCH_PATTERN = ".*_2025-0[1-3]_.*[.]parquet"
 RETENTION_DAYS = 365
 RETENTION_AS_OF = dt.date(2026, 3, 1)
 FRESHNESS_AS_OF = "2026-01-03 00:00:00"
+FILES_PER_BATCH = 100
+LEAST_TRIPS = 10
 PREVIOUS_RELEASE_FROM = dt.date(2025, 1, 1)
 CURRENT_RELEASE_FROM = dt.date(2025, 7, 1)
 
@@ -403,13 +405,16 @@ def append_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each run works in fresh folders, so the target starts empty and ends
     with every feed row once; a second run over the same checkpoint finds
-    no pending feed file and appends nothing.
+    no pending feed file and appends nothing. Without changes there is no feed,
+    and no batch starts.
     """
     feed = table_changes(spark, data_dir)
-    feed_dir = storage.new_work_dir(spark, "zone_change_feed")
-    feed.write.parquet(feed_dir)
     name = "zone_changes"
     storage.drop_table(spark, RAW, name)
+    if feed.isEmpty():
+        return spark.table(storage.ensure_table(spark, feed.schema, RAW, name))
+    feed_dir = storage.new_work_dir(spark, "zone_change_feed")
+    feed.write.parquet(feed_dir)
     return ingest.append_changes(spark, feed_dir, feed.schema, RAW, name,
                                  storage.new_work_dir(spark, "zone_changes_checkpoint"))
 
@@ -478,18 +483,19 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landing path as a stream into ``raw.trips_stream``, from a fresh checkpoint."""
-    name = "trips_stream"
-    storage.drop_table(spark, RAW, name)
-    return ingest.stream_ingest(spark, files.as_pattern(table_path(data_dir, "taxi_trips")), RAW, name,
-                                storage.new_work_dir(spark, "stream_ingest_checkpoint"))
+    """Ingest what has landed since the last run as a stream into ``raw.trips_stream``."""
+    name, source = "trips_stream", files.as_pattern(table_path(data_dir, "taxi_trips"))
+    checkpoint = storage.stream_checkpoint(spark, RAW, name, source)
+    table = ingest.stream_ingest(spark, source, RAW, name, checkpoint, FILES_PER_BATCH)
+    storage.keep_stream_checkpoint(spark, RAW, name, source, checkpoint)
+    return table
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "daily_counts"
     storage.drop_table(spark, FINAL, name)
     return ingest.refresh_daily_counts(spark, files.as_pattern(table_path(data_dir, "taxi_trips")), FINAL, name,
-                                       storage.new_work_dir(spark, "daily_counts_checkpoint"))
+                                       storage.new_work_dir(spark, "daily_counts_checkpoint"), FILES_PER_BATCH)
 
 
 # Remodelled publications ------------------------------------------------------------------------
@@ -509,3 +515,9 @@ def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = cleaning.fact_trips(_metrics(spark, data_dir))
     return storage.save_table(star.mask_trips(facts), FINAL, "fact_trips_masked")
 
+
+def publish_anonymous_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish trips only in groups that cover at least ten, so that none points to a rider."""
+    facts = cleaning.fact_trips(_metrics(spark, data_dir))
+    groups = anonymous.anonymous_groups(facts, lookups.bounded_broadcast(_lookup(spark, data_dir)), LEAST_TRIPS)
+    return storage.save_table(groups, FINAL, "public_trips")

@@ -9,12 +9,15 @@ temporary directory.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_lock = threading.Lock()
+
 LAYERS = ("raw", "staging", "final")
 
 
@@ -48,6 +51,23 @@ def new_table_dir(spark: SparkSession, db: str, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{db}.db/{name}-{uuid.uuid4().hex}"
 
 
+#: Folders of table versions that this process wrote, by table, the latest last.
+_versions: dict[str, list[str]] = {}
+
+
+def _drop_old_versions(spark: SparkSession, table: str, folder: str) -> None:
+    """Remove the table's versions that this process wrote, but for the latest and the one before it.
+
+    Queries that began before the table was replaced can still read that one.
+    """
+    with _lock:
+        kept = _versions.setdefault(table, [])
+        kept.append(folder)
+        old, kept[:] = kept[:-2], kept[-2:]
+    for path in map(spark._jvm.org.apache.hadoop.fs.Path, old):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def save_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a Parquet table from a query and return it as stored.
 
@@ -55,7 +75,8 @@ def save_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequen
     that reads it, and by a process whose catalog doesn't know earlier versions.
     Reading the stored table back cuts the lineage, so later steps and a lost
     executor never recompute the query that built it. ``partition_by`` lays the
-    table out in a folder per value of those columns.
+    table out in a folder per value of those columns. The two latest versions
+    stay on disk.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
@@ -65,10 +86,46 @@ def save_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequen
         df.write.partitionBy(*partition_by).format("parquet").option("path", folder).saveAsTable(fresh)
         drop_table(spark, db, name)
         spark.sql(f"ALTER TABLE {fresh} RENAME TO `{db}`.`{name}`")
+        _drop_old_versions(spark, f"{db}.{name}", folder)
         return read_layer(spark, db, name)
     df.write.parquet(folder)
-    drop_table(spark, db, name)
-    return spark.catalog.createTable(f"`{db}`.`{name}`", path=folder, source="parquet", schema=df.schema)
+    table = f"`{db}`.`{name}`"
+    if spark.catalog.tableExists(table) and _same_layout(spark, db, name, df.schema):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")  # in one step, so that the table is never missing
+        spark.catalog.refreshTable(table)
+    else:
+        drop_table(spark, db, name)
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+    _drop_old_versions(spark, f"{db}.{name}", folder)
+    return spark.table(table)
+
+
+def _same_layout(spark: SparkSession, db: str, name: str, schema: T.StructType) -> bool:
+    """Whether a table has these columns and no folders per value."""
+    columns = [(f.name, f.dataType) for f in spark.table(f"`{db}`.`{name}`").schema]
+    return columns == [(f.name, f.dataType) for f in schema] and not any(
+        c.isPartition for c in spark.catalog.listColumns(f"`{db}`.`{name}`"))
+
+
+def stream_checkpoint(spark: SparkSession, layer: str, name: str, source: str) -> str:
+    """The checkpoint that belongs to a stream's target table, so that a run goes on where the last one stopped.
+
+    A table that another source fed, or whose first run didn't end, is started
+    afresh with a new checkpoint.
+    """
+    db = ensure_layer(spark, layer)
+    if spark.catalog.tableExists(f"`{db}`.`{name}`"):
+        known = dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{name}`").collect()))
+        if known.get("stream.source") == source:
+            return known["stream.checkpoint"]
+        drop_table(spark, db, name)
+    return new_work_dir(spark, f"{name}_checkpoint")
+
+
+def keep_stream_checkpoint(spark: SparkSession, layer: str, name: str, source: str, checkpoint: str) -> None:
+    """Record on a stream's target table where it comes from."""
+    spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ('stream.source' = '{source}', "
+              f"'stream.checkpoint' = '{checkpoint}')")
 
 
 def append_table(df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> None:
