@@ -24,8 +24,10 @@ from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.packing import encoder_of
 from tripmart.llm.shared import chunks
-from tripmart.llm.tokens import LONGEST, REMEMBERED, slices
+from tripmart.llm.tokens import LONGEST, slices
 
+#: Pieces of text that a worker remembers for each side.
+SEGMENTS = 200_000
 PAIRS = "array<struct<a: int, b: int>>"
 #: What follows an id in the text form of groups: another id, side b's ids, the next group, or nothing.
 MARKS = [",", "|", ";", ""]
@@ -55,8 +57,6 @@ class Segments(dict):
         same = b"".join(map(self.tokens.__getitem__, ids)) == segment.encode()
         value = np.array(ids, np.int32).tobytes() if same else None
         if len(segment) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
             self[segment] = value
         return value
 
@@ -164,6 +164,9 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for begin, end in chunks([t.encode() for t in texts], 1 << 19):
+                if len(segments) > SEGMENTS:
+                    segments.clear()
+                    encoder.pieces.clear()
                 b_ids = [segments.encode(t) for t in texts[begin:end]]
                 # the letter before the space is a token of its own; behind it the encoder can cut at spaces
                 a_ids = [np.frombuffer(encoder.encode(f"a {t}")[4:] if len(ids) else b"", np.int32)
