@@ -46,6 +46,35 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r[0] for r in good.collect()} == kept
 
 
+def test_a_growing_source_changes_verdicts_only_gradually(spark):
+    rng = random.Random(8)
+
+    def rows(count, source, words, size):
+        return [(" ".join("x" * rng.randrange(2, size) + str(rng.randrange(10**6)) for _ in range(
+            int(rng.lognormvariate(words, 0.4)) + 50)), "en", source) for _ in range(count)]
+
+    large, small = rows(600, "large", 5.0, 6), rows(202, "small", 6.0, 9)
+
+    def distances(count):
+        texts = [(i, *r) for i, r in enumerate(large + small[:count])]
+        docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+        return {r.doc_id: r.distance for r in quality(docs.repartition(3)).where("NOT base_failed").collect()}
+
+    before, after = distances(198), distances(202)
+    assert len(before) == 798
+    assert max(abs(after[i] - d) / (1 + d) for i, d in before.items()) < 0.15
+
+
+def test_few_odd_texts_of_a_source_of_their_own_go(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9)))
+    texts = [(" ".join(word() for _ in range(200)), "main") for _ in range(400)]
+    texts += [(" ".join(word() + "###%%%" for _ in range(200)), f"tiny{i % 3}") for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r[0] for r in quality(docs).where("NOT kept").collect()} == set(range(400, 430))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality(docs).collect() == []

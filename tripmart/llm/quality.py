@@ -13,8 +13,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Least spread of each transformed statistic, below which differences say nothing about quality:
 #: log of the words, characters a word, shares of symbols, repeated lines and repeated words.
 FLOORS = (0.25, 0.4, 0.015, 0.12, 0.08)
-#: Texts that a group needs for estimates of its own; smaller sources of a language are taken together.
-LEAST_GROUP = 200
+#: Weight of a language's estimate in those of its sources, in texts: a source with as many counts half.
+PRIOR = 200
 #: Share of a group that the estimate rests on, and steps that concentrate it.
 CORE, STEPS = 0.75, 4
 #: Squared distance beyond which a text is an outlier: five dimensions pass it once in a million times.
@@ -84,22 +84,36 @@ N = len(FLOORS)
 PAIRS = [(i, j) for i in range(N) for j in range(i + 1)]
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of each group's rows.
+def _moments(rows: DataFrame) -> DataFrame:
+    """Number, means and covariances of each group's rows.
 
     One is added to every variance, the floor in its own units, so that a
     statistic which hardly varies doesn't make outliers of small differences.
     """
     x = [F.col(f"x.x{i}") for i in range(N)]
-    moments = rows.groupBy("grp").agg(
-        *(F.avg(x[i]).alias(f"m{i}") for i in range(N)),
+    return rows.groupBy("grp").agg(
+        F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m{i}") for i in range(N)),
         *((F.covar_pop(x[i], x[j]) + F.lit(float(i == j))).alias(f"c{i}{j}") for i, j in PAIRS))
+
+
+def _own_weight() -> Column:
+    """Share of a group's own texts in its estimate; the rest is its language's."""
+    return F.col("own.n") / (F.col("own.n") + PRIOR)
+
+
+def _estimate(moments: DataFrame, groups: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor of each group's covariance, drawn towards its language's the more, the smaller it is."""
+    names = [f"m{i}" for i in range(N)] + [f"c{i}{j}" for i, j in PAIRS]
+    both = groups.join(moments.alias("own"), "grp").join(
+        moments.withColumnRenamed("grp", "wide").alias("all"), "wide")
+    drawn = both.select("grp", *(
+        (_own_weight() * F.col(f"own.{c}") + (1 - _own_weight()) * F.col(f"all.{c}")).alias(c) for c in names))
     for i, j in PAIRS:  # in an order in which each entry needs earlier ones only
         rest = F.col(f"c{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-        moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select("grp", F.struct(*(f"m{i}" for i in range(N)), *(f"l{i}{j}" for i, j in PAIRS)).alias("fit"))
+        drawn = drawn.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
+    return drawn.select("grp", F.struct(*(f"m{i}" for i in range(N)), *(f"l{i}{j}" for i, j in PAIRS)).alias("fit"))
 
 
 def _distance(x: str = "x", fit: str = "fit") -> Column:
@@ -125,17 +139,19 @@ def fit_groups(stats: DataFrame) -> DataFrame:
     ``stats`` has ``lang``, ``source`` and ``stats``. Texts that fail the fixed
     limits don't count. From the medians on, each step estimates centre and
     covariance from the ``CORE`` of texts nearest to the last estimate, which
-    lowers the determinant. Returns ``lang``, ``source``, ``fit`` and ``scale``;
-    the row with a NULL key pair of a language stands for its small sources.
+    lowers the determinant. Every source has an estimate of its own, whatever its
+    size; it is averaged with that of its whole language, which weighs as much as
+    ``PRIOR`` texts, so that a verdict changes only gradually as a source grows.
+    Returns ``lang``, ``source``, ``fit`` and ``scale``.
     """
-    rows = stats.where(~failed()).select("lang", "source", _features().alias("x"))
-    sizes = cut(rows.groupBy("lang", "source").agg(F.count("*").alias("size")))
-    names = sizes.select("lang", "source", F.struct(
-        "lang", F.when(F.col("size") >= LEAST_GROUP, F.struct("source")).alias("own")).alias("grp"))
-    few = names.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
-    same = [F.col("rows.lang").eqNullSafe(F.col("names.lang")), F.col("rows.source").eqNullSafe(F.col("names.source"))]
-    rows = cut(rows.alias("rows").join((F.broadcast(names) if few else names).alias("names"), same).select(
-        F.to_json("grp").alias("grp"), "x"))
+    key = lambda *parts: F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+    own, wide = key("lang", "source"), key("lang")
+    good = stats.where(~failed())
+    # each text counts in the group of its source and in that of its whole language
+    rows = cut(good.select(F.array(own, wide).alias("groups"), _features().alias("x"))
+               .select(F.explode("groups").alias("grp"), "x"))
+    names = cut(good.select("lang", "source", own.alias("grp"), wide.alias("wide")).distinct())
+    groups = names.select("grp", "wide").union(names.select("wide", "wide")).distinct()
 
     middle = lambda value: F.percentile_approx(value, 0.5, 1000)
     centre = rows.groupBy("grp").agg(F.struct(*(middle(f"x.x{i}").alias(f"m{i}") for i in range(N))).alias("mid"))
@@ -144,11 +160,13 @@ def fit_groups(stats: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         reach = cut(near.groupBy("grp").agg(F.percentile_approx("far", CORE, 1000).alias("reach")))
         core = _with(near.select("grp", "x", "far"), reach).where("far <= reach")
-        fit = cut(_estimate(core))
+        fit = cut(_estimate(cut(_moments(core)), groups))
         near = _with(rows, fit).withColumn("far", _distance())
-    scale = near.groupBy("grp").agg((F.greatest(middle("far"), F.lit(MEDIAN)) / MEDIAN).alias("scale"))
-    fits = fit.join(scale, "grp")
-    return cut(names.withColumn("grp", F.to_json("grp")).join(fits, "grp").select("lang", "source", "fit", "scale"))
+    spread = cut(near.groupBy("grp").agg(F.count("*").alias("n"), F.ln(F.greatest(middle("far"), F.lit(MEDIAN)) / MEDIAN)
+                                         .alias("spread")))
+    scale = F.exp(_own_weight() * F.col("own.spread") + (1 - _own_weight()) * F.col("all.spread"))
+    return cut(names.join(spread.alias("own"), "grp").join(spread.withColumnRenamed("grp", "wide").alias("all"), "wide")
+               .join(fit, "grp").select("lang", "source", "fit", scale.alias("scale")))
 
 
 def judge(rows: DataFrame, fits: DataFrame) -> DataFrame:
