@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tripmart.llm import secrets
+from tripmart.llm import jobs, secrets
 
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
@@ -72,3 +72,22 @@ def test_redaction_and_odd_rows(spark):
     assert sorted(((r[2], r[1]) for r in clean.collect())) == [
         (1, 'é [SECRET]" end'), (2, None), (3, ""), (4, "[SECRET]"), (4, "[SECRET]")]
     assert secrets.find_secrets(docs.limit(0)).collect() == []
+
+
+def test_a_second_run_of_the_job_scans_nothing(spark, tmp_path, monkeypatch):
+    scans = []
+    scan = secrets.scan_contents
+
+    def watched(unseen, rules):
+        scans.append(unseen.count())
+        return scan(unseen, rules)
+
+    monkeypatch.setattr(secrets, "scan_contents", watched)
+    # made-up credentials
+    texts = [f"{tmp_path} token=abcdef", f"{tmp_path} token=abcdef", f"{tmp_path} nothing", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    first = sorted(jobs.document_secrets(spark, str(tmp_path)).collect())
+    assert sorted(jobs.document_secrets(spark, str(tmp_path)).collect()) == first
+    assert [r.n_assign for r in first] == [1, 1, 0, 0]
+    assert scans[0] >= 2
+    assert scans[1] == 0

@@ -61,8 +61,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of secrets in every document."""
-    found = find_secrets(_table(spark, folder, "documents"), rules=RULES)
+    """Counts and places of secrets in every document.
+
+    The ledger in the warehouse keeps what earlier runs found, so that only new
+    contents and changed rules are scanned.
+    """
+    ledger = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/secret_ledger"
+    found = find_secrets(_table(spark, folder, "documents"), rules=RULES, ledger=ledger)
     base = F.filter("findings", lambda f: f["rule"].isin(*BASE_RULES))
     return found.select("doc_id", *(_count(F.col("findings"), "rule", r) for r in BASE_RULES),
                         F.sha2(_listed(base, "rule"), 256).alias("base_sha256"),
