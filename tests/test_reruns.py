@@ -51,3 +51,16 @@ def test_a_second_run_of_the_stream_takes_new_files_only(spark, data_root, scrat
     rows, files = table.count(), set(table.inputFiles())
     again = jobs.stream_ingest(spark, f"{data_root}/sf0.001")
     assert (again.count(), set(again.inputFiles())) == (rows, files)
+
+
+def test_a_second_run_of_the_daily_counts_reads_new_files_only(spark, data_root, scratch):
+    trips = spark.read.parquet(f"{data_root}/sf0.001/taxi_trips.parquet")
+    landing = f"{scratch}/growing/taxi_trips.parquet"
+    trips.coalesce(1).write.parquet(landing)
+    first = jobs.refresh_daily_counts(spark, f"{scratch}/growing")
+    counts, files = {tuple(r) for r in first.collect()}, set(first.inputFiles())
+    again = jobs.refresh_daily_counts(spark, f"{scratch}/growing")
+    assert ({tuple(r) for r in again.collect()}, set(again.inputFiles())) == (counts, files)
+    trips.coalesce(1).write.mode("append").parquet(landing)
+    assert {tuple(r) for r in jobs.refresh_daily_counts(spark, f"{scratch}/growing").collect()} == {
+        (day, 2 * n) for day, n in counts}

@@ -478,8 +478,8 @@ def load_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental and streaming -----------------------------------------------------------------------
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = load_raw_trips(spark, data_dir)
-    return incremental.retain_recent(raw, RETENTION_DAYS, RETENTION_AS_OF, RAW, "trips")
+    """Store the raw trips without those that are too old; files of old trips only are skipped by their statistics."""
+    return incremental.retain_recent(landed_trips(spark, data_dir), RETENTION_DAYS, RETENTION_AS_OF, RAW, "trips")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,10 +492,12 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    name = "daily_counts"
-    storage.drop_table(spark, FINAL, name)
-    return ingest.refresh_daily_counts(spark, files.as_pattern(table_path(data_dir, "taxi_trips")), FINAL, name,
-                                       storage.new_work_dir(spark, "daily_counts_checkpoint"), FILES_PER_BATCH)
+    """Add what has landed since the last run to the counts in ``final.daily_counts``."""
+    name, source = "daily_counts", files.as_pattern(table_path(data_dir, "taxi_trips"))
+    checkpoint = storage.stream_checkpoint(spark, FINAL, name, source)
+    table = ingest.refresh_daily_counts(spark, source, FINAL, name, checkpoint, FILES_PER_BATCH)
+    storage.keep_stream_checkpoint(spark, FINAL, name, source, checkpoint)
+    return table
 
 
 # Remodelled publications ------------------------------------------------------------------------

@@ -54,11 +54,9 @@ def build_star(facts: DataFrame, lookup: DataFrame, layer: str) -> DataFrame:
 
     The fact keeps its measures and labels and refers to the dimensions by
     key: the date key is computed from the pickup date and zone and payment
-    keys are the codes themselves, so building the fact needs no join.
+    keys are the codes themselves, so building the fact needs no join. It is
+    stored first, and each dimension reads only its own key columns of it.
     """
-    storage.save_table(date_dimension(facts), layer, "dim_date")
-    storage.save_table(zone_dimension(facts, lookup), layer, "dim_zone")
-    storage.save_table(payment_dimension(facts), layer, "dim_payment")
     pickup_date = F.to_date("pickup_datetime")
     fact = facts.select(
         (F.year(pickup_date) * 10000 + F.month(pickup_date) * 100 + F.dayofmonth(pickup_date)).alias("date_key"),
@@ -69,7 +67,13 @@ def build_star(facts: DataFrame, lookup: DataFrame, layer: str) -> DataFrame:
         "fare_amount", "tip_amount", "total_amount", "trip_duration_min", "pickup_hour",
         "avg_speed_mph", "tip_percentage", "distance_category", "time_period",
     )
-    return storage.save_table(fact, layer, "fact_trip_star")
+    stored = storage.save_table(fact, layer, "fact_trip_star")
+    keyed = stored.withColumnsRenamed(
+        {"pu_zone_key": "pu_location_id", "do_zone_key": "do_location_id", "payment_key": "payment_type"})
+    storage.save_table(date_dimension(keyed), layer, "dim_date")
+    storage.save_table(zone_dimension(keyed, lookup), layer, "dim_zone")
+    storage.save_table(payment_dimension(keyed), layer, "dim_payment")
+    return stored
 
 
 def _hour_start(ts: str) -> F.Column:

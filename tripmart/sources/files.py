@@ -129,28 +129,28 @@ def load_new_files(
     raw_name: str,
     load_time=None,
 ) -> DataFrame:
-    """Append the rows of pending files to the raw table and record each file as loaded.
+    """Append the rows of pending files to the raw table, record each file as loaded, and return those files' rows.
 
-    ``log_layer.log_name`` is the load history table; it must exist. The rows
-    to append are written once and counted per file from that copy, so the
-    history matches what landed. A rerun finds no pending file and appends
-    nothing.
+    ``log_layer.log_name`` is the load history table; it must exist. Rows go
+    straight to the raw table and are counted per file there, so the history
+    matches what landed. A rerun finds no pending file and appends nothing. Files
+    that an earlier run appended but could not record any more are only recorded.
     """
     spark = trips_with_source.sparkSession
     history = storage.read_layer(spark, log_layer, log_name)
     rows = new_file_rows(trips_with_source, stage_files, history)
     if spark.catalog.tableExists(f"`{raw_layer}`.`{raw_name}`"):
-        # files that a run appended before it could record them
         landed = storage.read_layer(spark, raw_layer, raw_name).select(SOURCE_FILE).distinct()
         rows = rows.join(landed, SOURCE_FILE, "left_anti").select(*rows.columns)
-    staged = storage.write_parquet(rows, storage.new_work_dir(spark, "load_new_files"))
-    storage.append_table(staged, raw_layer, raw_name)
-    when = F.lit(load_time).cast("timestamp_ntz") if load_time is not None else F.localtimestamp()
-    entries = staged.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    storage.append_table(rows, raw_layer, raw_name)
+    raw = storage.read_layer(spark, raw_layer, raw_name)
     pending = pending_files(stage_files, history)
+    when = F.lit(load_time).cast("timestamp_ntz") if load_time is not None else F.localtimestamp()
+    counts = (raw.join(pending.withColumnRenamed("file_name", SOURCE_FILE), SOURCE_FILE, "left_semi")
+              .groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("row_count")))
     # Pending files that carry no rows are recorded too, so they are not retried forever.
     log = (
-        pending.join(entries, "file_name", "left")
+        pending.join(counts, "file_name", "left")
         .select(
             "file_name",
             when.alias("last_load_time"),
@@ -162,7 +162,7 @@ def load_new_files(
     )
     log = storage.write_parquet(log, storage.new_work_dir(spark, "load_log"))
     storage.append_table(log.select(*history.columns), log_layer, log_name)
-    return staged
+    return raw.join(log.select(F.col("file_name").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi").select(*rows.columns)
 
 
 def file_load_status(stage_files: DataFrame, load_history: DataFrame) -> DataFrame:
