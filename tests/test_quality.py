@@ -110,6 +110,14 @@ def test_duplicates_treat_null_as_equal(spark):
     assert got == {1: 3, 2: 2}
 
 
+def test_only_rows_that_may_repeat_are_grouped_whole(spark):
+    rows = [trip(vendor_id=i) for i in range(50)] + [trip(vendor_id=7)]
+    report = quality.duplicate_rows(raw_frame(spark, rows))
+    assert [(r.vendor_id, r.copies) for r in report.collect()] == [(7, 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
 def test_profile_counts_nulls_and_orders_by_value(spark):
     rows = [trip(vendor_id=1, trip_distance=9.5), trip(vendor_id=2, trip_distance=10.0),
             trip(vendor_id=3, trip_distance=None)]
