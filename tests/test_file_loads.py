@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from trip_rows import raw_frame, trip
 from tripmart import storage
+from tripmart.operators.cleaning import clean_trips, trip_metrics
+from tripmart.plans.pipeline import write_facts
 from tripmart.schemas import SOURCE_FILE
 from tripmart.sources import text, vendor
 from tripmart.streaming.incremental import add_trip_files
@@ -72,3 +74,11 @@ def test_months_gain_trips_and_files_load_once(spark):
     assert counts == {1: 2, 2: 2, 3: 1}
     assert before < files_of(table)
     assert not any(f.startswith("2025-01") for f in files_of(table) - before)
+
+
+def test_a_month_of_facts_lies_in_few_files(spark):
+    rows = [trip(pickup_datetime=dt.datetime(2025, month, 3), vendor_id=i) for i in range(40) for month in (1, 2)]
+    metrics = trip_metrics(clean_trips(raw_frame(spark, rows).repartition(8)))
+    facts = write_facts(metrics, "facts_test")
+    assert facts.count() == 80
+    assert len(facts.inputFiles()) == 2

@@ -55,6 +55,7 @@ def add_trip_files(trips_with_source: DataFrame, layer: str, name: str) -> DataF
         rows = rows.join(held, SOURCE_FILE, "left_anti")
     facts = trip_metrics(clean_trips(rows, keep=[SOURCE_FILE]), keep=[SOURCE_FILE])
     months = facts.withColumn("trip_month", F.trunc(F.to_date("pickup_datetime"), "month"))
+    months = storage.even_parts(months, F.to_date("pickup_datetime"))
     storage.append_table(months, db, name, partition_by=["trip_month"])
     return storage.read_layer(spark, db, name)
 
