@@ -46,6 +46,11 @@ def test_route_times_are_those_of_actual_trips(spark):
                           smallest([f for _, f in v], 50)) for zone, v in routes.items()}
 
 
+def test_route_times_count_trips_without_copying_them(spark):
+    routes = marts.route_travel_times(metrics_of(spark, [trip(), trip(do_location_id=3)]))
+    assert "Generate" not in routes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_boundary_rule_counts_minutes_on_the_clock(spark):
     late = BASE_PICKUP.replace(second=55)
     rows = [trip(pickup_datetime=late, seconds=10, trip_distance=0.5), trip(pickup_datetime=late, seconds=600),
