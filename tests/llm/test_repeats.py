@@ -79,6 +79,23 @@ def test_no_task_merges_all_places_of_a_frequent_passage(spark, monkeypatch):
         (a, b, c, bytearray(d)) for a, b, c, d in expected(texts, 100)]
 
 
+def test_equal_surroundings_are_merged_once(spark, monkeypatch):
+    """A line that fills many texts has many places, but few that differ as far as their windows reach."""
+    def unused(pieces, length):
+        raise AssertionError("the places were not merged")
+
+    monkeypatch.setattr(repeats, "BUCKET_SUFFIXES", 100)
+    monkeypatch.setattr(repeats, "_repeated_pieces", unused)
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    line = prose(70)
+    texts = [prose(90) + line * 12 + prose(90) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeats.remove_repeats(docs, length=100).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    assert [tuple(r)[1:] for r in sorted(got.collect())] == [
+        (a, b, c, bytearray(d)) for a, b, c, d in expected(texts, 100)]
+
+
 def test_merged_runs_are_the_sorted_suffixes(texts):
     rng = random.Random(4)
     suffixes = [t.encode()[i:][:60] for t in texts if t for i in range(0, len(t), 7)]
