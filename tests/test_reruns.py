@@ -38,11 +38,12 @@ def test_second_process_replaces_the_tables(tmp_path, data_root):
     assert counts(str(tmp_path), f"{data_root}/sf0.001") == first
 
 
-def test_a_replaced_table_keeps_two_versions_on_disk(spark, scratch):
+def test_a_replaced_table_keeps_two_versions_on_disk(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
     for n in range(5):
         stored = storage.save_table(spark.range(n), "raw", "replaced")
         assert stored.count() == n
-    assert len(glob.glob(f"{scratch}/warehouse/raw.db/replaced-*")) == 2
+    assert len(glob.glob(f"{warehouse}/raw.db/replaced-*")) == 2
     assert storage.save_table(spark.range(3).withColumnRenamed("id", "other"), "raw", "replaced").columns == ["other"]
 
 
